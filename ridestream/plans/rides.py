@@ -61,9 +61,14 @@ def count_threshold_filter(spark: SparkSession, data_dir: str, threshold: int =
     return W.popular(cell_window_count(spark, data_dir), threshold)
 
 
+def popular_places_of(rides: DataFrame, threshold: int = POPULAR_THRESHOLD) -> DataFrame:
+    """Popular places of any DataFrame of rides (the nine ride fields)."""
+    return W.to_places(W.popular(W.count_cell_windows(R.cell_events(rides)), threshold))
+
+
 def popular_places(spark: SparkSession, data_dir: str, threshold: int = POPULAR_THRESHOLD) -> DataFrame:
     """Cells with at least ``threshold`` pickups, or drop-offs, in a 15-minute window sliding by 5."""
-    return W.to_places(count_threshold_filter(spark, data_dir, threshold))
+    return popular_places_of(_rides(spark, data_dir), threshold)
 
 
 def popular_places_tumbling(spark: SparkSession, data_dir: str, threshold: int = POPULAR_THRESHOLD) -> DataFrame:

@@ -40,13 +40,6 @@ def word_count(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return overwrite_table(word_totals(spark, data_dir), target)
 
 
-def result_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word totals written to a result table twice; a batch run replaces the content."""
-    target = f"{run_dir(spark, 'result_table_sink')}/totals"
-    overwrite_table(word_totals(spark, data_dir), target)
-    return overwrite_table(word_totals(spark, data_dir), target)
-
-
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count over the text of the documents table."""
     return Wd.word_totals(read_table(prepare(spark), data_dir, "documents"), text="text")

@@ -31,6 +31,18 @@ def append_partition(df: DataFrame, path: str, column: str, value: int | str) ->
      .partitionBy(column).parquet(path))
 
 
+def read_appended(spark: SparkSession, path: str, schema, partition: str = "batch_id") -> DataFrame:
+    """Read a table written by ``append_partition`` without its partition column.
+
+    A table that never received a row reads as empty with ``schema``.
+    """
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], schema)
+    df = spark.read.parquet(path)
+    return df.drop(partition) if partition in df.columns else df
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -64,11 +76,23 @@ class KeyedTable:
     def applied(self, increment: str) -> bool:
         return any(inc == increment for _, inc, _ in self._snapshots())
 
+    def _load(self, path: str | None) -> DataFrame:
+        if path is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(path)
+
     def read(self) -> DataFrame:
+        """The newest complete snapshot."""
         snaps = self._snapshots()
-        if not snaps:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(snaps[-1][2])
+        return self._load(snaps[-1][2] if snaps else None)
+
+    def read_before(self, increment: str) -> DataFrame:
+        """The table as it was before ``increment`` was merged (the newest one if it was not)."""
+        snaps = self._snapshots()
+        for i, (_, inc, _) in enumerate(snaps):
+            if inc == increment:
+                return self._load(snaps[i - 1][2] if i > 0 else None)
+        return self._load(snaps[-1][2] if snaps else None)
 
     def merge(self, increment_rows: DataFrame, increment: str, combine: str = "replace") -> bool:
         """Merge rows into the table by key; return False when ``increment`` was already merged.

@@ -10,7 +10,6 @@ JOBS = [
     ("tokenize", P.TOKENIZE_SQL),
     ("text_table_scan", P.TEXT_TABLE_SCAN_SQL),
     ("word_count", P.WORD_COUNT_SQL),
-    ("result_table_sink", P.WORD_COUNT_SQL),
     ("word_totals_upsert", P.WORD_COUNT_SQL),
     ("document_word_count", P.DOCUMENT_WORD_COUNT_SQL),
     ("word_count_by_source", P.WORD_COUNT_BY_SOURCE_SQL),
