@@ -15,16 +15,22 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import sys
 import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridestream.settings import BULK_ACTIONS, PLACES_DOC_TYPE, PLACES_INDEX
 
+# The bulk sender runs in Python workers on the executors. Its code is shipped
+# with each task, so executors need no copy of this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BULK_STATUS = "bulk_id string, actions int, ok boolean, error string"
 
 
