@@ -6,7 +6,7 @@ Decoding checks JSON types through Spark's VARIANT parser, so ``"123"`` and
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridestream.settings import RIDE_FIELDS
@@ -41,55 +41,59 @@ def encode_ride_json(prefix: str = "") -> Column:
     return F.to_json(F.struct(*fields), {"timestampFormat": JSON_TIME_FORMAT, "ignoreNullFields": "false"})
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
-def _json_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(_field(v, name))
-
-
-def decode_ride_json(value: Column) -> Column:
-    """Struct of the decoded ride plus ``ok``; ``ok`` is false for undecodable bytes.
+def decode_ride_json(messages: DataFrame, column: str = "value") -> DataFrame:
+    """Add ``_ride``: the decoded ride and ``ok``, false for undecodable bytes.
 
     A message decodes when it is UTF-8 JSON of one object whose ride_id is a
     JSON integer and whose is_start is a JSON boolean. Optional fields that are
     missing, null or of another type give null; unknown fields are ignored.
+    The JSON is parsed once per message (one projection), then each field's
+    type and value are read from the parsed VARIANT.
     """
-    text = value.cast("string")
-    v = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    ride_id_ok = _json_type(v, "ride_id") == F.lit("BIGINT")
-    is_start_ok = _json_type(v, "is_start") == F.lit("BOOLEAN")
-    ok = F.coalesce(is_object & ride_id_ok & is_start_ok, F.lit(False))
+    keep = list(messages.columns)
+    text = F.col(column).cast("string")
+    parsed = messages.select(*keep, F.try_parse_json(F.when(F.is_valid_utf8(text), text)).alias("_v"))
+
+    def typ(name: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(F.col("_v"), f"$.{name}", "variant"))
+
+    names = ("ride_id", "is_start", "start_time", "end_time", *COORDINATES, "passenger_cnt")
+    typed = parsed.select(*keep, "_v", F.schema_of_variant(F.col("_v")).alias("_root"),
+                          *[typ(n).alias(f"_type_{n}") for n in names])
+
+    v = F.col("_v")
+
+    def as_text(name: str) -> Column:
+        return F.try_variant_get(v, f"$.{name}", "string")
 
     def time_field(name: str) -> Column:
-        t = _json_type(v, name)
-        s = F.try_variant_get(v, f"$.{name}", "string")
-        return F.when(t == F.lit("STRING"), parse_utc_time(s))
+        return F.when(F.col(f"_type_{name}") == F.lit("STRING"), parse_utc_time(as_text(name)))
 
     def float_field(name: str) -> Column:
-        t = _json_type(v, name)
+        t = F.col(f"_type_{name}")
         numeric = t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-        as_text = F.try_variant_get(v, f"$.{name}", "string")
         return (F.when(numeric, F.try_variant_get(v, f"$.{name}", "float"))
-                .when((t == F.lit("STRING")) & (as_text == F.lit("NaN")), F.lit(float("nan")).cast("float")))
+                .when((t == F.lit("STRING")) & (as_text(name) == F.lit("NaN")), F.lit(float("nan")).cast("float")))
 
     def passengers() -> Column:
-        t = _json_type(v, "passenger_cnt")
-        as_text = F.trim(F.try_variant_get(v, "$.passenger_cnt", "string"))
+        t = F.col("_type_passenger_cnt")
+        trimmed = F.trim(as_text("passenger_cnt"))
         return (F.when(t == F.lit("BIGINT"), F.try_variant_get(v, "$.passenger_cnt", "smallint"))
-                .when((t == F.lit("STRING")) & as_text.rlike(INTEGER), as_text.try_cast("smallint")))
-
-    return F.struct(
-        ok.alias("ok"),
-        F.when(ok, F.try_variant_get(v, "$.ride_id", "bigint")).alias("ride_id"),
-        F.when(ok, F.try_variant_get(v, "$.is_start", "boolean")).alias("is_start"),
-        F.when(ok, time_field("start_time")).alias("start_time"),
-        F.when(ok, time_field("end_time")).alias("end_time"),
-        *[F.when(ok, float_field(c)).alias(c) for c in COORDINATES],
-        F.when(ok, passengers()).alias("passenger_cnt"),
-    )
+                .when((t == F.lit("STRING")) & trimmed.rlike(INTEGER), trimmed.try_cast("smallint")))
+
+    ok = F.coalesce(F.col("_root").startswith("OBJECT") & (F.col("_type_ride_id") == F.lit("BIGINT"))
+                    & (F.col("_type_is_start") == F.lit("BOOLEAN")), F.lit(False))
+    fields = [
+        F.try_variant_get(v, "$.ride_id", "bigint").alias("ride_id"),
+        F.try_variant_get(v, "$.is_start", "boolean").alias("is_start"),
+        time_field("start_time").alias("start_time"),
+        time_field("end_time").alias("end_time"),
+        *[float_field(c).alias(c) for c in COORDINATES],
+        passengers().alias("passenger_cnt"),
+    ]
+    flagged = typed.select(*keep, ok.alias("_ok"), *fields)
+    return flagged.select(*keep, F.struct(F.col("_ok").alias("ok"),
+                                          *[F.when(F.col("_ok"), F.col(n)).alias(n) for n in RIDE_FIELDS]).alias("_ride"))
 
 
 # Plain decimal number text, as written in ride files.
@@ -104,51 +108,53 @@ def trim_blanks(text: Column) -> Column:
     return F.regexp_replace(text, _EDGE_BLANKS, "")
 
 
-def parse_ride_csv(line: Column) -> Column:
-    """Classify one line of a headerless ride CSV file and type its fields.
+def parse_ride_csv(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Classify each line of a headerless ride CSV file and type its fields.
 
-    Returns a struct with ``status`` (``skipped`` for blank and header lines,
-    ``valid`` or ``invalid``), ``reason`` (the first failed check of an invalid
-    line) and the nine typed ride fields, set for valid lines only.
+    Adds ``status`` (``skipped`` for blank and header lines, ``valid`` or
+    ``invalid``), ``reason`` (the first failed check of an invalid line) and
+    the nine typed ride fields, set for valid lines only. Each step is its own
+    projection, so every field is trimmed, matched and cast once per line.
     """
-    text = trim_blanks(line)
-    parts = F.split(text, ",", -1)
-    n = F.size(parts)
-    f = [trim_blanks(F.get(parts, i)) for i in range(len(RIDE_FIELDS))]
-    empty = [x == F.lit("") for x in f]
+    keep = list(lines.columns)
+    n_fields = len(RIDE_FIELDS)
+    raw = [f"_f{i}" for i in range(n_fields)]
+    typed = [f"_t{i}" for i in range(n_fields)]
 
-    ride_id = F.when(f[0].rlike(INTEGER), f[0].try_cast("bigint"))
+    step = lines.select(*keep, trim_blanks(F.col(column)).alias("_text"))
+    step = step.select(*keep, "_text", F.split("_text", ",", -1).alias("_parts"))
+    step = step.select(*keep, "_text", F.size("_parts").alias("_n"),
+                       *[trim_blanks(F.get(F.col("_parts"), i)).alias(raw[i]) for i in range(n_fields)])
+
+    f = [F.col(c) for c in raw]
     flag = F.lower(f[1])
-    is_start = F.when(flag == F.lit("true"), F.lit(True)).when(flag == F.lit("false"), F.lit(False))
-    times = [parse_utc_time(f[i]) for i in (2, 3)]
-    coords = [
-        F.when(f[i] == F.lit("NaN"), F.lit(float("nan")).cast("float"))
-         .when(f[i].rlike(PLAIN_DECIMAL), f[i].try_cast("float"))
-        for i in (4, 5, 6, 7)
-    ]
-    passengers = F.when(f[8].rlike(INTEGER), f[8].try_cast("smallint"))
-
-    checks = [
-        ("field_count", n != F.lit(len(RIDE_FIELDS))),
-        ("ride_id", ride_id.isNull()),
-        ("is_start", is_start.isNull()),
-        ("start_time", ~empty[2] & times[0].isNull()),
-        ("end_time", ~empty[3] & times[1].isNull()),
-        ("start_lon", ~empty[4] & coords[0].isNull()),
-        ("start_lat", ~empty[5] & coords[1].isNull()),
-        ("end_lon", ~empty[6] & coords[2].isNull()),
-        ("end_lat", ~empty[7] & coords[3].isNull()),
-        ("passenger_cnt", ~empty[8] & passengers.isNull()),
+    values = [
+        F.when(f[0].rlike(INTEGER), f[0].try_cast("bigint")),
+        F.when(flag == F.lit("true"), F.lit(True)).when(flag == F.lit("false"), F.lit(False)),
+        parse_utc_time(f[2]),
+        parse_utc_time(f[3]),
+        *[F.when(f[i] == F.lit("NaN"), F.lit(float("nan")).cast("float"))
+           .when(f[i].rlike(PLAIN_DECIMAL), f[i].try_cast("float")) for i in (4, 5, 6, 7)],
+        F.when(f[8].rlike(INTEGER), f[8].try_cast("smallint")),
     ]
+    step = step.select(*keep, "_text", "_n", *raw, *[v.alias(t) for v, t in zip(values, typed)])
+
+    t = [F.col(c) for c in typed]
+    empty = [F.col(c) == F.lit("") for c in raw]
+    checks = [("field_count", F.col("_n") != F.lit(n_fields)), ("ride_id", t[0].isNull()), ("is_start", t[1].isNull())]
+    checks += [(RIDE_FIELDS[i], ~empty[i] & t[i].isNull()) for i in range(2, n_fields)]
     reason = F.lit(None).cast("string")
     for name, failed in reversed(checks):
         reason = F.when(failed, F.lit(name)).otherwise(reason)
-    skipped = (text == F.lit("")) | (trim_blanks(F.get(parts, 0)) == F.lit("ride_id"))
-    status = F.when(skipped, F.lit("skipped")).when(reason.isNull(), F.lit("valid")).otherwise(F.lit("invalid"))
-    valid = status == F.lit("valid")
-    typed = [ride_id, is_start, times[0], times[1], *coords, passengers]
-    return F.struct(
-        status.alias("status"),
-        F.when(status == F.lit("invalid"), reason).alias("reason"),
-        *[F.when(valid, c).alias(name) for c, name in zip(typed, RIDE_FIELDS)],
+    skipped = (F.col("_text") == F.lit("")) | (F.col(raw[0]) == F.lit("ride_id"))
+    step = step.select(*keep, *typed, skipped.alias("_skipped"), reason.alias("_reason"))
+
+    status = (F.when(F.col("_skipped"), F.lit("skipped"))
+              .when(F.col("_reason").isNull(), F.lit("valid")).otherwise(F.lit("invalid")))
+    step = step.select(*keep, *typed, status.alias("status"), "_reason")
+    valid = F.col("status") == F.lit("valid")
+    return step.select(
+        *keep, "status",
+        F.when(F.col("status") == F.lit("invalid"), F.col("_reason")).alias("reason"),
+        *[F.when(valid, F.col(tc)).alias(name) for tc, name in zip(typed, RIDE_FIELDS)],
     )

@@ -71,3 +71,65 @@ def ride_topic_publish(spark: SparkSession, data_dir: str, topic: Topic | None =
 def undecodable_count(spark: SparkSession, data_dir: str) -> int:
     """Number of messages on the landed topic that cannot be decoded."""
     return undecodable(read_topic(prepare(spark), landed_topic(data_dir))).count()
+
+
+# Reference SQL (DuckDB): a message decodes when it is UTF-8 JSON of one object
+# with an integer ride_id and a boolean is_start; optional fields of another
+# type read as null.
+_TIME = r"'^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d{1,9})?)(Z|\+00:00)?$'"
+
+
+def _json_time(field: str) -> str:
+    s = f"json_extract_string(doc, '$.{field}')"
+    return (f"CASE WHEN json_type(doc, '$.{field}') = 'VARCHAR' AND regexp_matches({s}, {_TIME}) "
+            f"THEN TRY_CAST(regexp_replace({s}, {_TIME}, '\\1T\\2Z') AS TIMESTAMPTZ) END")
+
+
+def _json_float(field: str) -> str:
+    t, s = f"json_type(doc, '$.{field}')", f"json_extract_string(doc, '$.{field}')"
+    return (f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST({s} AS FLOAT) "
+            f"WHEN {t} = 'VARCHAR' AND {s} = 'NaN' THEN CAST('NaN' AS FLOAT) END")
+
+
+DECODED_MESSAGES_SQL = f"""
+WITH m AS (
+  SELECT msg_partition, msg_offset, msg_time, value,
+         CASE WHEN value IS NOT NULL THEN TRY(decode(value)) END AS txt
+  FROM ride_messages
+), j AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN CAST(txt AS JSON) END AS doc FROM m
+), d AS (
+  SELECT *, coalesce(json_type(doc) = 'OBJECT'
+                     AND json_type(doc, '$.ride_id') IN ('UBIGINT', 'BIGINT')
+                     AND json_type(doc, '$.is_start') = 'BOOLEAN', false) AS ok
+  FROM j
+), r AS (
+  SELECT msg_partition, msg_offset, msg_time, value, ok,
+    CAST(json_extract_string(doc, '$.ride_id') AS BIGINT) AS ride_id,
+    CAST(json_extract_string(doc, '$.is_start') AS BOOLEAN) AS is_start,
+    {_json_time('start_time')} AS start_time,
+    {_json_time('end_time')} AS end_time,
+    {_json_float('start_lon')} AS start_lon,
+    {_json_float('start_lat')} AS start_lat,
+    {_json_float('end_lon')} AS end_lon,
+    {_json_float('end_lat')} AS end_lat,
+    CASE WHEN json_type(doc, '$.passenger_cnt') IN ('UBIGINT', 'BIGINT')
+           THEN TRY_CAST(json_extract_string(doc, '$.passenger_cnt') AS SMALLINT)
+         WHEN json_type(doc, '$.passenger_cnt') = 'VARCHAR'
+              AND regexp_matches(trim(json_extract_string(doc, '$.passenger_cnt')), '^[+-]?[0-9]+$')
+           THEN TRY_CAST(trim(json_extract_string(doc, '$.passenger_cnt')) AS SMALLINT) END AS passenger_cnt
+  FROM d
+)
+"""
+
+RIDE_TOPIC_INGEST_SQL = DECODED_MESSAGES_SQL + """
+SELECT msg_partition, msg_offset, msg_time, ride_id, is_start, start_time, end_time,
+       start_lon, start_lat, end_lon, end_lat, passenger_cnt
+FROM r WHERE ok"""
+
+RIDE_TOPIC_REJECTS_SQL = DECODED_MESSAGES_SQL + "SELECT msg_partition, msg_offset, msg_time, value FROM r WHERE NOT ok"
+
+RIDE_TOPIC_DEDUP_SQL = """
+SELECT msg_partition, msg_offset, msg_time, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY value ORDER BY msg_time, msg_partition, msg_offset) AS k
+  FROM ride_messages WHERE value IS NOT NULL) WHERE k = 1"""

@@ -39,7 +39,7 @@ def read_appended(spark: SparkSession, path: str, schema, partition: str = "batc
     fs, hpath, _ = _fs(spark, path)
     if not fs.exists(hpath):
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
+    df = spark.read.schema(schema).parquet(path)
     return df.drop(partition) if partition in df.columns else df
 
 

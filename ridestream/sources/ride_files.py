@@ -51,8 +51,7 @@ def read_ride_file_lines_stream(spark: SparkSession, folder: str, glob: str = "*
 
 def classify_ride_lines(lines: DataFrame) -> DataFrame:
     """Add ``status``, ``reason`` and the nine typed ride fields to each line."""
-    parsed = lines.withColumn("_parsed", parse_ride_csv(F.col("value")))
-    return parsed.select(*[c for c in lines.columns], "_parsed.*")
+    return parse_ride_csv(lines, "value")
 
 
 def valid_rides(classified: DataFrame) -> DataFrame:

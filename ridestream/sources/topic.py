@@ -41,7 +41,7 @@ def read_topic_stream(spark: SparkSession, topic: Topic, max_files_per_trigger:
 
 def with_decoded(messages: DataFrame) -> DataFrame:
     """Add ``_ride``: the decoded ride and an ``ok`` flag, per message."""
-    return messages.withColumn("_ride", decode_ride_json(F.col("value")))
+    return decode_ride_json(messages, "value")
 
 
 def decoded_rides(messages: DataFrame) -> DataFrame:
