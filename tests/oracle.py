@@ -16,7 +16,7 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for t in TABLES:
-        if re.search(rf"\b{t}\b", sql):
+        if re.search(rf"\bFROM {t}\b", sql, re.IGNORECASE):
             con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con.sql(sql).df()
 
