@@ -40,7 +40,7 @@ def read_appended(spark: SparkSession, path: str, schema, partition: str = "batc
     if not fs.exists(hpath):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path)
-    return df.drop(partition) if partition in df.columns else df
+    return df.drop(partition) if partition and partition in df.columns else df
 
 
 def _fs(spark: SparkSession, path: str):

@@ -70,14 +70,30 @@ ARCHIVE_SCHEMA = ("msg_partition int, msg_offset bigint, msg_time timestamp, rid
                   "end_lat float, passenger_cnt smallint")
 
 
-def archive_topic(messages: DataFrame, archive: KeyedTable, quarantine: str, checkpoint: str,
+def archive_topic(messages: DataFrame, archive: str, quarantine: str, checkpoint: str,
                   trigger: dict | None = None):
-    """Merge decoded messages into the archive by (partition, offset); quarantine the rest."""
+    """Insert decoded messages into the archive once per (partition, offset); quarantine the rest.
+
+    Messages never change, so a merge by key is an insert of the keys not yet
+    stored. Each micro-batch anti-joins its keys with the stored keys of other
+    batches, read for the batch's offset range only (Parquet statistics skip
+    the rest), and replaces its own partition: a replayed batch writes the
+    same rows again and a message seen in two batches is stored once.
+    """
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded = with_decoded(batch).persist()
-        rides = decoded.filter(F.col("_ride.ok")).select(
-            "msg_partition", "msg_offset", "msg_time", *[F.col(f"_ride.{c}").alias(c) for c in RIDE_FIELDS])
-        archive.merge(rides.dropDuplicates(["msg_partition", "msg_offset"]), f"batch-{batch_id}")
+        rides = (decoded.filter(F.col("_ride.ok"))
+                 .select("msg_partition", "msg_offset", "msg_time",
+                         *[F.col(f"_ride.{c}").alias(c) for c in RIDE_FIELDS])
+                 .dropDuplicates(["msg_partition", "msg_offset"]))
+        low, high = rides.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        stored = read_appended(batch.sparkSession, archive, ARCHIVE_SCHEMA + ", batch_id bigint", partition="")
+        if low is not None and "batch_id" in stored.columns:
+            stored_keys = (stored.filter((F.col("batch_id") != F.lit(batch_id))
+                                         & F.col("msg_offset").between(low, high))
+                           .select("msg_partition", "msg_offset"))
+            rides = rides.join(stored_keys, ["msg_partition", "msg_offset"], "left_anti")
+        append_partition(rides, archive, BATCH, batch_id)
         append_partition(decoded.filter(~F.col("_ride.ok")).select("msg_partition", "msg_offset", "msg_time", "value"),
                          quarantine, BATCH, batch_id)
         decoded.unpersist()
@@ -87,42 +103,9 @@ def archive_topic(messages: DataFrame, archive: KeyedTable, quarantine: str, che
 def ride_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the ride topic into an archive table keyed by partition and offset; returns the table."""
     folder = run_dir(prepare(spark), "ride_topic_archive")
-    archive = KeyedTable(spark, f"{folder}/archive", ["msg_partition", "msg_offset"], ARCHIVE_SCHEMA)
     messages = read_table_stream(spark, data_dir, "ride_messages")
-    archive_topic(messages, archive, f"{folder}/quarantine", f"{folder}/checkpoint").awaitTermination()
-    return archive.read()
-
-
-def running_passengers_stream(rides: DataFrame, out_table: str, totals: KeyedTable, checkpoint: str,
-                              trigger: dict | None = None):
-    """Running passenger totals per cell, one output row per geofenced event.
-
-    Inside a micro-batch the prefix sums run as in ``operators.rides``; each
-    cell then adds the total carried from earlier batches, kept in ``totals``.
-    A replayed batch reads the totals as they were before it.
-    """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        increment = f"batch-{batch_id}"
-        carried = totals.read_before(increment).withColumnRenamed("total", "carried")
-        running = R.running_passengers(batch).persist()
-        out = (running.join(carried, "cell_id", "left")
-               .select("cell_id", "ride_id", "is_start", "ingest_time",
-                       (F.col("total") + F.coalesce(F.col("carried"), F.lit(0))).cast("bigint").alias("total")))
-        append_partition(out, out_table, BATCH, batch_id)
-        batch_totals = (R.with_cell(R.geofence(batch)).groupBy("cell_id")
-                        .agg(F.sum(F.coalesce(F.col("passenger_cnt").cast("bigint"), F.lit(0))).alias("total")))
-        totals.merge(batch_totals, increment, combine="add")
-        running.unpersist()
-    return start(rides, process, checkpoint, trigger)
-
-
-def running_keyed_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running passengers per cell over the ride feed read as a stream; returns every emitted row."""
-    folder = run_dir(prepare(spark), "running_keyed_sum")
-    totals = KeyedTable(spark, f"{folder}/totals", ["cell_id"], "cell_id int, total bigint")
-    rides = read_table_stream(spark, data_dir, "ride_events")
-    running_passengers_stream(rides, f"{folder}/running", totals, f"{folder}/checkpoint").awaitTermination()
-    return read_appended(spark, f"{folder}/running", RUNNING_SCHEMA)
+    archive_topic(messages, f"{folder}/archive", f"{folder}/quarantine", f"{folder}/checkpoint").awaitTermination()
+    return read_appended(spark, f"{folder}/archive", ARCHIVE_SCHEMA)
 
 
 PLACE_KEY = ["lon", "lat", "window_end_ms", "is_start"]

@@ -118,3 +118,24 @@ def test_spark_watermark_stream(spark, tmp_path, batches, expected):
     base = int(T0.timestamp() * 1000)
     counts = {(r.window_end_ms - base) // 60000: r.cnt for r in got.filter(F.col("cell_id") == a_cell).collect()}
     assert counts == expected
+
+
+def test_archive_stores_each_message_once_across_batches(spark, tmp_path):
+    src, archive = str(tmp_path / "in"), str(tmp_path / "archive")
+    schema = "msg_partition int, msg_offset bigint, msg_time timestamp, topic string, msg_key binary, value binary"
+    t = dt.datetime(2025, 6, 2, tzinfo=UTC)
+
+    def msg(offset, ride_id):
+        return (0, offset, t, "cleansedRides", None, bytearray(f'{{"ride_id":{ride_id},"is_start":true}}'.encode()))
+
+    # the second file repeats offset 2, as a re-delivered message would
+    land(spark, src, [[msg(1, 10), msg(2, 20)], [msg(2, 20), msg(3, 30)]], schema)
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src)
+        SR.archive_topic(stream, archive, str(tmp_path / "quarantine"), str(tmp_path / "ckpt")).awaitTermination()
+
+    run()
+    run()
+    got = sorted((r.msg_offset, r.ride_id) for r in read_appended(spark, archive, SR.ARCHIVE_SCHEMA).collect())
+    assert got == [(1, 10), (2, 20), (3, 30)]
