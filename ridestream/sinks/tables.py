@@ -94,14 +94,29 @@ class KeyedTable:
                 return self._load(snaps[i - 1][2] if i > 0 else None)
         return self._load(snaps[-1][2] if snaps else None)
 
+    def write_snapshot(self, rows: DataFrame, increment: str) -> bool:
+        """Replace the whole table with ``rows``; return False when ``increment`` was already written."""
+        self._check(increment)
+        snaps = self._snapshots()
+        if any(inc == increment for _, inc, _ in snaps):
+            return False
+        seq = snaps[-1][0] + 1 if snaps else 0
+        rows.select(*self.spark.createDataFrame([], self.schema).columns) \
+            .write.mode("overwrite").parquet(f"{self.path}/v={seq:010d}-{increment}")
+        return True
+
+    @staticmethod
+    def _check(increment: str) -> None:
+        if not re.fullmatch(r"[A-Za-z0-9_.:-]+", increment):
+            raise ValueError(f"increment id {increment!r} must be a plain token")
+
     def merge(self, increment_rows: DataFrame, increment: str, combine: str = "replace") -> bool:
         """Merge rows into the table by key; return False when ``increment`` was already merged.
 
         ``combine`` is ``replace`` (the increment's row wins) or ``add`` (value
         columns are added, missing sides count as 0).
         """
-        if not re.fullmatch(r"[A-Za-z0-9_.:-]+", increment):
-            raise ValueError(f"increment id {increment!r} must be a plain token")
+        self._check(increment)
         snaps = self._snapshots()
         if any(inc == increment for _, inc, _ in snaps):
             return False

@@ -90,3 +90,39 @@ def test_emitted_window_counts(spark, small, landed):
     _, sim = landed
     got = {(r.cell_id, r.window_end_ms, r.is_start, r.cnt) for r in A.cell_window_count_stream(spark, small).collect()}
     assert got == emitted(sim)
+
+
+def test_stream_in_hourly_files_with_restart_equals_replay(spark, small, tmp_path):
+    """Land the feed as one file per ingest hour, stream half, restart, stream the rest."""
+    from pyspark.sql import functions as F
+
+    from ridestream.sinks.tables import read_appended
+    from ridestream.streaming import arrivals as SA
+
+    rides = spark.read.parquet(f"{small}/ride_events.parquet")
+    hours = sorted(r.h for r in rides.select(F.date_trunc("hour", "ingest_time").alias("h")).distinct().collect())
+    src = str(tmp_path / "landed")
+
+    def land(hs):
+        import time
+        for h in hs:
+            rides.filter(F.date_trunc("hour", "ingest_time") == F.lit(h)).coalesce(1) \
+                .write.parquet(f"{src}/hour={h:%Y%m%d%H}")
+            time.sleep(1.1)
+
+    tables = SA.ArrivalTables(str(tmp_path / "stream"))
+
+    def run():
+        stream = spark.readStream.schema(rides.schema).option("maxFilesPerTrigger", "3").parquet(src)
+        SA.run_arrival_stream(stream.drop("hour"), tables).awaitTermination()
+
+    half = len(hours) // 2
+    land(hours[:half])
+    run()
+    land(hours[half:])
+    run()
+    got = sorted(map(tuple, read_appended(spark, tables.table("emitted"), SA.COUNT_SCHEMA).collect()))
+    want = sorted(map(tuple, A.cell_window_count_stream(spark, small).collect()))
+    assert got == want
+    late = read_appended(spark, tables.table("late_events"), SA.LATE_SCHEMA).count()
+    assert late == A.late_event_audit(spark, small).count()
