@@ -104,6 +104,22 @@ def ride_cleansing_from_files(spark: SparkSession, input_folder: str, output_fol
     return kept
 
 
+def ride_file_gzip_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid rides from real headerless CSV files (gzip or plain) below ``folder``.
+
+    Files written by Spark with one folder per original path (``path=<path>``)
+    are reported under that original path; other files under their path below
+    ``folder``. Invalid lines go to a quarantine table next to the staged lines.
+    """
+    out = run_dir(prepare(spark), "ride_file_gzip_scan")
+    lines = read_ride_file_lines(spark, folder)
+    original = F.regexp_extract("path", r"(?:^|/)path=([^/]+)/", 1)
+    lines = lines.withColumn("path", F.when(original != "", F.url_decode(original)).otherwise(F.col("path")))
+    staged = staged_lines(lines, out)
+    quarantine(staged, out)
+    return _valid(staged)
+
+
 def ride_cleansing_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Cleanse ride file lines into a rides table; a rerun replaces the table's content."""
     staged, folder = _stage(spark, data_dir, "ride_cleansing_table")
