@@ -17,8 +17,8 @@ from ridestream.session import prepare, run_dir
 from ridestream.settings import POPULAR_THRESHOLD, RIDE_FIELDS
 from ridestream.sinks.tables import overwrite_table
 from ridestream.sinks.topic import Topic, publish, ride_messages
-from ridestream.sources.ride_files import classify_ride_lines, read_ride_file_lines
-from ridestream.sources.tables import read_table
+from ridestream.sources.ride_files import classify_ride_lines, percent_decoded, read_ride_file_lines
+from ridestream.sources.tables import read_table, spread_for_cpu
 from ridestream.sources.topic import read_topic
 
 RIDE_FILES = "ride_files"
@@ -34,7 +34,7 @@ def staged_lines(lines: DataFrame, folder: str) -> DataFrame:
 
 def _stage(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str]:
     folder = run_dir(prepare(spark), job)
-    return staged_lines(read_table(spark, data_dir, RIDE_FILES), folder), folder
+    return staged_lines(spread_for_cpu(read_table(spark, data_dir, RIDE_FILES)), folder), folder
 
 
 def _valid(staged: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def ride_cleansing_from_files(spark: SparkSession, input_folder: str, output_fol
     return kept
 
 
-def ride_file_gzip_scan(spark: SparkSession, folder: str) -> DataFrame:
+def ride_file_gzip_scan(spark: SparkSession, folder: str, glob: str = "*.gz") -> DataFrame:
     """Valid rides from real headerless CSV files (gzip or plain) below ``folder``.
 
     Files written by Spark with one folder per original path (``path=<path>``)
@@ -112,9 +112,9 @@ def ride_file_gzip_scan(spark: SparkSession, folder: str) -> DataFrame:
     ``folder``. Invalid lines go to a quarantine table next to the staged lines.
     """
     out = run_dir(prepare(spark), "ride_file_gzip_scan")
-    lines = read_ride_file_lines(spark, folder)
+    lines = read_ride_file_lines(spark, folder, glob)
     original = F.regexp_extract("path", r"(?:^|/)path=([^/]+)/", 1)
-    lines = lines.withColumn("path", F.when(original != "", F.url_decode(original)).otherwise(F.col("path")))
+    lines = lines.withColumn("path", F.when(original != "", percent_decoded(original)).otherwise(F.col("path")))
     staged = staged_lines(lines, out)
     quarantine(staged, out)
     return _valid(staged)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridestream.operators import words as Wd
 from ridestream.session import prepare, run_dir
 from ridestream.sinks.tables import KeyedTable, overwrite_table
-from ridestream.sources.tables import read_table
+from ridestream.sources.tables import read_table, spread_for_cpu
 
 TEXT_LINES = "text_lines"
 
@@ -19,6 +19,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(prepare(spark), data_dir, TEXT_LINES)
 
 
+def _text(lines: DataFrame, *columns: str) -> DataFrame:
+    """Only the needed columns, spread over all cores before tokenizing."""
+    return spread_for_cpu(lines.select(*columns))
+
+
 def text_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounded lines of text from a table column, unchanged."""
     return _lines(spark, data_dir).select("line_id", "value")
@@ -26,12 +31,12 @@ def text_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token occurrence with its line id and the count one."""
-    return Wd.tokenize(_lines(spark, data_dir))
+    return Wd.tokenize(_text(_lines(spark, data_dir), "line_id", "value"))
 
 
 def word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each word over all lines (lazy, no side effect)."""
-    return Wd.word_totals(_lines(spark, data_dir))
+    return Wd.word_totals(_text(_lines(spark, data_dir), "value"))
 
 
 def word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -42,12 +47,12 @@ def word_count(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count over the text of the documents table."""
-    return Wd.word_totals(read_table(prepare(spark), data_dir, "documents"), text="text")
+    return Wd.word_totals(_text(read_table(prepare(spark), data_dir, "documents"), "text"), text="text")
 
 
 def word_count_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word totals per text source."""
-    return Wd.word_totals(_lines(spark, data_dir), by=("source",))
+    return Wd.word_totals(_text(_lines(spark, data_dir), "source", "value"), by=("source",))
 
 
 def word_count_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +62,12 @@ def word_count_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct words, with bounded memory."""
-    return Wd.approx_distinct_words(_lines(spark, data_dir))
+    return Wd.approx_distinct_words(_text(_lines(spark, data_dir), "value"))
 
 
 def heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words holding at least 0.1% of all tokens, with approximate counts."""
-    return Wd.heavy_hitters(_lines(spark, data_dir))
+    return Wd.heavy_hitters(_text(_lines(spark, data_dir), "value"))
 
 
 DEFAULT_CUTOFF = dt.datetime(2025, 6, 2, 12, 0, 0, tzinfo=dt.timezone.utc)

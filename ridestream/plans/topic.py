@@ -9,7 +9,7 @@ from ridestream.session import prepare, run_dir
 from ridestream.sinks.tables import overwrite_table
 from ridestream.functions.codec import encode_ride_json
 from ridestream.sinks.topic import Topic, publish
-from ridestream.sources.tables import read_table, table_path
+from ridestream.sources.tables import read_table, spread_for_cpu, table_path
 from ridestream.sources.topic import decoded_rides, first_copies, read_topic, undecodable, with_decoded
 from ridestream.settings import RIDE_FIELDS
 
@@ -22,6 +22,7 @@ def landed_topic(data_dir: str, name: str = "ride_messages") -> Topic:
 def staged_messages(messages: DataFrame, folder: str) -> DataFrame:
     """Decode every message once and write it below ``folder``, partitioned by decodability."""
     path = f"{folder}/decoded"
+    messages = spread_for_cpu(messages)
     outcome = F.when(F.col("_ride.ok"), F.lit("decoded")).otherwise(F.lit("rejected"))
     (with_decoded(messages).withColumn("outcome", outcome)
      .write.mode("overwrite").partitionBy("outcome").parquet(path))

@@ -14,11 +14,16 @@ from ridestream.functions.codec import parse_ride_csv
 from ridestream.settings import RIDE_FIELDS
 
 
+def percent_decoded(text):
+    """Percent-decode a URI string; a literal '+' stays a '+'."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _lines_of_files(files: DataFrame, folder: str) -> DataFrame:
     prefix = folder.rstrip("/") + "/"
     body = F.regexp_replace(F.col("value"), r"\n$", "")
     path = F.regexp_replace(F.col("_file"), r"^.*?" + _quote(prefix), "")
-    return (files.withColumn("_file", F.input_file_name())
+    return (files.withColumn("_file", percent_decoded(F.input_file_name()))
             .select(path.alias("path"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "value"))
             .select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"))
 
@@ -34,19 +39,19 @@ def read_ride_file_lines(spark: SparkSession, folder: str, glob: str = "*.csv*")
     Each file is read whole, so line numbers are exact; the text reader
     decompresses gzip by file extension.
     """
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", glob).text(folder))
+    files = (spark.read.option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", glob).text(folder, wholetext=True))
     return _lines_of_files(files, folder)
 
 
 def read_ride_file_lines_stream(spark: SparkSession, folder: str, glob: str = "*.csv*",
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of the lines of ride files as they land below ``folder``; each file is read once."""
-    reader = (spark.readStream.option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = (spark.readStream.option("recursiveFileLookup", "true")
               .option("pathGlobFilter", glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _lines_of_files(reader.text(folder), folder)
+    return _lines_of_files(reader.text(folder, wholetext=True), folder)
 
 
 def classify_ride_lines(lines: DataFrame) -> DataFrame:

@@ -76,3 +76,14 @@ def running_word_count_per_record(spark: SparkSession, data_dir: str) -> DataFra
     lines = read_table_stream(spark, data_dir, "text_lines")
     per_occurrence_stream(lines, f"{folder}/occurrences", totals, f"{folder}/checkpoint").awaitTermination()
     return read_appended(spark, f"{folder}/occurrences", TOTALS_SCHEMA)
+
+
+# Reference SQL (DuckDB) for what the text streams hold once all lines arrived.
+TEXT_STREAM_SCAN_SQL = "SELECT line_id, arrival_time, value FROM text_lines"
+
+RUNNING_WORD_COUNT_PER_RECORD_SQL = """
+SELECT word, unnest(range(1, cnt + 1)) AS cnt FROM (
+  SELECT word, count(*) AS cnt
+  FROM (SELECT unnest(regexp_split_to_array(lower(replace(value, chr(304), 'i' || chr(775))), '[^a-z0-9_]+')) AS word
+        FROM text_lines)
+  WHERE word <> '' GROUP BY word)"""

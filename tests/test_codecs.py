@@ -92,3 +92,24 @@ def test_publish_round_trip(spark):
                 assert math.isnan(b[c])
             else:
                 assert a[c] == b[c], (c, a[c], b[c])
+
+
+def test_gzip_file_lines_keep_paths_and_numbers(spark, tmp_path):
+    import gzip
+
+    from ridestream.sources.ride_files import read_ride_file_lines
+
+    day = tmp_path / "rides" / "date=2025-06-02"
+    day.mkdir(parents=True)
+    with gzip.open(day / "rides a+b.csv.gz", "wt", newline="") as fh:
+        fh.write("ride_id,is_start\r\n" + GOOD + "\r\n\n" + GOOD)
+    with gzip.open(day / "rides-2.csv.gz", "wt") as fh:
+        fh.write(GOOD + "\n")
+    got = sorted((r.path, r.line_no, r.value) for r in read_ride_file_lines(spark, str(tmp_path / "rides")).collect())
+    assert got == [
+        ("date=2025-06-02/rides a+b.csv.gz", 1, "ride_id,is_start\r"),
+        ("date=2025-06-02/rides a+b.csv.gz", 2, GOOD + "\r"),
+        ("date=2025-06-02/rides a+b.csv.gz", 3, ""),
+        ("date=2025-06-02/rides a+b.csv.gz", 4, GOOD),
+        ("date=2025-06-02/rides-2.csv.gz", 1, GOOD),
+    ]
