@@ -7,6 +7,8 @@ from it with partition pruning, so no line is parsed twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +29,8 @@ RIDE_FILES = "ride_files"
 def staged_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Classify every line once, write it below ``folder`` by status and return the table."""
     classified = classify_ride_lines(lines)
-    path = f"{folder}/classified"
-    classified.write.mode("overwrite").partitionBy("status").parquet(path)
+    path = f"{folder}/classified-{uuid.uuid4().hex}"
+    classified.write.mode("errorifexists").partitionBy("status").parquet(path)
     return lines.sparkSession.read.parquet(path)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +23,11 @@ def landed_topic(data_dir: str, name: str = "ride_messages") -> Topic:
 
 def staged_messages(messages: DataFrame, folder: str) -> DataFrame:
     """Decode every message once and write it below ``folder``, partitioned by decodability."""
-    path = f"{folder}/decoded"
+    path = f"{folder}/decoded-{uuid.uuid4().hex}"
     messages = spread_for_cpu(messages)
     outcome = F.when(F.col("_ride.ok"), F.lit("decoded")).otherwise(F.lit("rejected"))
     (with_decoded(messages).withColumn("outcome", outcome)
-     .write.mode("overwrite").partitionBy("outcome").parquet(path))
+     .write.mode("errorifexists").partitionBy("outcome").parquet(path))
     return messages.sparkSession.read.parquet(path)
 
 

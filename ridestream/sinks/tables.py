@@ -1,27 +1,40 @@
-"""Result tables: plain overwrite, and keyed tables merged once per increment.
-
-Without a transactional table format on the class path, a keyed table is a
-folder of immutable snapshots, ``v=<seq>-<increment>``, each complete once
-its ``_SUCCESS`` marker exists. A merge reads the newest complete snapshot,
-combines it with the increment by key in one shuffle join, and writes the next
-snapshot. The increment id is part of the snapshot name, so merging an
-increment that is already in the table is a no-op: replayed micro-batches and
-reruns change nothing.
+"""Result tables: replaced tables, per-batch partitions and keyed tables merged once per increment.
+
+Without a transactional table format on the class path, a table is a folder
+of immutable snapshots, ``v=<seq>-<increment>``, each complete once its
+``_SUCCESS`` marker exists; readers take the newest complete one and nothing
+is ever deleted. Replacing a table writes a new snapshot. A merge reads the
+newest snapshot, combines it with the increment by key in one shuffle join,
+and writes the next one. The increment id is part of the snapshot name, so
+merging an increment that is already in the table is a no-op: replayed
+micro-batches and reruns change nothing.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return it read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Replace the content of the table at ``path`` with ``df`` and return it read back.
+
+    The rows become the table's newest snapshot; earlier snapshots stay on
+    disk untouched.
+    """
+    table = KeyedTable(df.sparkSession, path, [], df.schema)
+    table.write_snapshot(df, f"run-{uuid.uuid4().hex}")
+    return table.read()
+
+
+def read_table_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The newest complete snapshot of a table written by ``overwrite_table``."""
+    return KeyedTable(spark, path, [], schema).read()
 
 
 def append_partition(df: DataFrame, path: str, column: str, value: int | str) -> None:
@@ -55,7 +68,7 @@ _SNAPSHOT = re.compile(r"^v=(\d{10})-(.+)$")
 class KeyedTable:
     """A table with one row per key, changed only through idempotent merges."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str | StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
@@ -101,8 +114,9 @@ class KeyedTable:
         if any(inc == increment for _, inc, _ in snaps):
             return False
         seq = snaps[-1][0] + 1 if snaps else 0
-        rows.select(*self.spark.createDataFrame([], self.schema).columns) \
-            .write.mode("overwrite").parquet(f"{self.path}/v={seq:010d}-{increment}")
+        columns = self.schema.fieldNames() if hasattr(self.schema, "fieldNames") else \
+            self.spark.createDataFrame([], self.schema).columns
+        rows.select(*columns).write.mode("errorifexists").parquet(f"{self.path}/v={seq:010d}-{increment}")
         return True
 
     @staticmethod
@@ -137,5 +151,5 @@ class KeyedTable:
         else:
             raise ValueError(combine)
         out = joined.select(*self.key, *merged)
-        out.write.mode("overwrite").parquet(f"{self.path}/v={seq:010d}-{increment}")
+        out.write.mode("errorifexists").parquet(f"{self.path}/v={seq:010d}-{increment}")
         return True

@@ -20,6 +20,7 @@ def classify(spark, values):
 
 
 def test_line_classes(spark):
+    # Made-up file lines for the test, several deliberately malformed.
     lines = [
         GOOD,
         "ride_id,is_start,start_time,end_time,start_lon,start_lat,end_lon,end_lat,passenger_cnt",
@@ -54,6 +55,7 @@ def messages(spark, texts):
 
 
 def test_message_decoding(spark):
+    # Made-up topic payloads for the test, several deliberately truncated or corrupted.
     texts = [
         b'{"ride_id":1,"is_start":true,"start_time":"2025-06-02T00:00:01.5Z","end_time":null,'
         b'"start_lon":-73.96343,"start_lat":40.805673,"end_lon":-73.95,"end_lat":40.71,"passenger_cnt":"2"}',

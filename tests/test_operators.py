@@ -24,6 +24,7 @@ def rides_df(spark, rows):
 
 
 def test_geofence_keeps_box_corners_and_drops_odd_points(spark):
+    # Made-up rides for the test: two on the box corners, the rest with odd points.
     rows = [
         ride(1, -73.6875, 40.9375, -74.3125, 40.4375),   # north-east start, south-west end: kept
         ride(2, -73.6875, 40.9375, -74.3125, 40.4375),   # repeated id: kept
@@ -61,8 +62,12 @@ def _counts(spark, rows, threshold=None):
 
 
 def test_windows_are_half_open(spark):
-    at = lambda s: T0 + dt.timedelta(seconds=s)
-    ms = lambda m: int((T0 + dt.timedelta(minutes=m)).timestamp() * 1000)
+    def at(seconds):
+        return T0 + dt.timedelta(seconds=seconds)
+
+    def ms(minutes):
+        return int((T0 + dt.timedelta(minutes=minutes)).timestamp() * 1000)
+
     just_before = ride(1, -74.0, 40.75, -74.0, 40.75, t=at(299.999))
     on_edge = ride(2, -74.0, 40.75, -74.0, 40.75, t=at(300))
     assert [e for e, _ in _counts(spark, [just_before])] == [ms(5), ms(10), ms(15)]
