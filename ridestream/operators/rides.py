@@ -105,10 +105,19 @@ def running_passengers(rides: DataFrame, box: Box = DEFAULT_BOX, grid: Grid = DE
     never one task: totals per (cell, time bucket) are summed in bucket order,
     then each bucket adds its own running sum to the offset of earlier buckets.
     """
-    rows = (with_cell(geofence(rides, box), grid, box)
+    return running_passengers_of(passenger_rows(rides, box, grid), bucket)
+
+
+def passenger_rows(rides: DataFrame, box: Box = DEFAULT_BOX, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Geofenced events as (cell_id, ride_id, is_start, ingest_time, p), null passengers as 0."""
+    return (with_cell(geofence(rides, box), grid, box)
             .select("cell_id", "ride_id", "is_start", "ingest_time",
-                    F.coalesce(F.col("passenger_cnt").cast("bigint"), F.lit(0)).alias("p"))
-            .withColumn("bucket", F.date_trunc(bucket, "ingest_time")))
+                    F.coalesce(F.col("passenger_cnt").cast("bigint"), F.lit(0)).alias("p")))
+
+
+def running_passengers_of(passengers: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Running totals over rows of ``passenger_rows``; see ``running_passengers``."""
+    rows = passengers.withColumn("bucket", F.date_trunc(bucket, "ingest_time"))
     per_bucket = rows.groupBy("cell_id", "bucket").agg(F.sum("p").alias("bucket_total"))
     earlier = Window.partitionBy("cell_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select("cell_id", "bucket",

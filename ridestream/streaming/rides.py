@@ -119,15 +119,13 @@ def running_passengers_stream(rides: DataFrame, out_table: str, totals: KeyedTab
     def process(batch: DataFrame, batch_id: int) -> None:
         increment = f"batch-{batch_id}"
         carried = totals.read_before(increment).withColumnRenamed("total", "carried")
-        running = R.running_passengers(batch).persist()
-        out = (running.join(carried, "cell_id", "left")
+        kept = R.passenger_rows(batch).persist()
+        out = (R.running_passengers_of(kept).join(carried, "cell_id", "left")
                .select("cell_id", "ride_id", "is_start", "ingest_time",
                        (F.col("total") + F.coalesce(F.col("carried"), F.lit(0))).cast("bigint").alias("total")))
         append_partition(out, out_table, BATCH, batch_id)
-        batch_totals = (R.with_cell(R.geofence(batch)).groupBy("cell_id")
-                        .agg(F.sum(F.coalesce(F.col("passenger_cnt").cast("bigint"), F.lit(0))).alias("total")))
-        totals.merge(batch_totals, increment, combine="add")
-        running.unpersist()
+        totals.merge(kept.groupBy("cell_id").agg(F.sum("p").alias("total")), increment, combine="add")
+        kept.unpersist()
     return start(rides, process, checkpoint, trigger)
 
 
