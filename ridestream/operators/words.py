@@ -41,7 +41,9 @@ def heavy_hitters(lines: DataFrame, text: str = "value", share: float = 0.001,
     3.5 / max_items_tracked of all tokens (under 0.003% by default). A word is
     reported when its estimate reaches ``share`` less a margin of a twentieth
     of ``share``, which keeps every word at the share and drops every word
-    below nine tenths of it.
+    below nine tenths of it. The sketch returns up to k = 1 / (0.9 * share)
+    words; no more than that many words can each hold 0.9 * share of the
+    tokens, so k drops no word that qualifies.
     """
     k = int(1.0 / (share * 0.9)) + 1
     words = lines.select(F.explode(tokens(text)).alias("word"))
