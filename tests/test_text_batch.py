@@ -78,3 +78,15 @@ def test_upsert_increment_applies_once(spark, medium, tmp_path):
     first = P.word_totals_upsert(spark, medium, table=table)
     again = P.word_totals_upsert(spark, medium, table=table)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_source_totals_sum_to_word_count(spark, medium):
+    by_source = P.word_count_by_source(spark, medium).groupBy("word").agg(F.sum("cnt").alias("cnt"))
+    total = P.word_totals(spark, medium)
+    assert sorted(map(tuple, by_source.collect())) == sorted(map(tuple, total.collect()))
+
+
+def test_dedup_counts_never_exceed_word_count(spark, medium):
+    dedup = P.word_count_dedup(spark, medium).withColumnRenamed("cnt", "once")
+    joined = dedup.join(P.word_totals(spark, medium), "word", "full")
+    assert joined.filter(F.col("cnt").isNull() | (F.col("once") > F.col("cnt"))).count() == 0
