@@ -126,3 +126,28 @@ def test_stream_in_hourly_files_with_restart_equals_replay(spark, small, tmp_pat
     assert got == want
     late = read_appended(spark, tables.table("late_events"), SA.LATE_SCHEMA).count()
     assert late == A.late_event_audit(spark, small).count()
+
+
+def test_chained_file_streams_emit_replay_counts(spark, medium, tmp_path):
+    """Cleansing stream -> topic -> places stream emits the window counts computed from the landed lines."""
+    from pyspark.sql import functions as F
+
+    from ridestream.operators import lateness as L
+    from ridestream.plans import files as PF
+    from ridestream.sinks.tables import read_appended
+    from ridestream.sinks.topic import Topic
+    from ridestream.sources.tables import read_table, read_table_stream
+    from ridestream.sources.topic import read_topic_stream
+    from ridestream.streaming import arrivals as SA
+
+    tables = SA.ArrivalTables(str(tmp_path / "chain"))
+    SA.cleanse_files_stream(read_table_stream(spark, medium, "ride_files"), tables.table("topic"),
+                            tables.table("quarantine"), tables.table("cleansing_ckpt")).awaitTermination()
+    messages = read_topic_stream(spark, Topic(folder=tables.table("topic")))
+    SA.places_from_file_topic_stream(messages, tables).awaitTermination()
+    got = sorted(map(tuple, read_appended(spark, tables.table("emitted"), SA.COUNT_SCHEMA).collect()))
+
+    staged = PF.staged_lines(read_table(spark, medium, "ride_files"), str(tmp_path / "staged"))
+    rows = A._prepared(staged.filter(F.col("status") == "valid"))
+    want = sorted(map(tuple, A._emitted(L.with_watermark(rows, "path", F.substring("path", 1, 40))).collect()))
+    assert len(want) > 0 and got == want
