@@ -13,7 +13,6 @@ are grouped among themselves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
