@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ridestream.sources.tables import read_table
 
 CAPACITY = 8192  # bytes of UTF-8, which bound the tokens of any byte-level vocabulary
-SHARD_DOCS = 10_000
+SHARD_DOCS = 5_000
 BIN_IDS = 1 << 32  # per shard
 
 PLAN_SCHEMA = "bin_id bigint, offset int, doc_id bigint, piece int, start bigint, length int"
