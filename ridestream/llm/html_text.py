@@ -48,8 +48,8 @@ BOILERPLATE_NAME = re.compile(
     r"|related|recommended|comments?|replies|disqus|widget|copyright|legal|toolbar|pagination|complementary|contentinfo"
     r"|search)(?:$|[\s_-])", re.I)
 CONTENT_NAME_ODDS, BOILERPLATE_NAME_ODDS = 2.0, -8.0
-BASE_ODDS, LENGTH_ODDS, LINK_ODDS = -1.0, 2.5, -4.0  # of any block, for 200 characters or more, for nothing but links
-NEXT_COST, SAME_ELEMENT_COST = 0.75, 0.75
+BASE_ODDS, LENGTH_ODDS, LINK_ODDS = -0.5, 2.5, -4.0  # of any block, for 200 characters or more, for nothing but links
+NEXT_COST, SAME_ELEMENT_COST = 0.5, 0.5
 
 
 @dataclass
