@@ -46,13 +46,16 @@ def decode_ride_json(messages: DataFrame, column: str = "value") -> DataFrame:
 
     A message decodes when it is UTF-8 JSON of one object whose ride_id is a
     JSON integer and whose is_start is a JSON boolean. Optional fields that are
-    missing, null or of another type give null; unknown fields are ignored.
+    missing, null or of another type give null; unknown fields are ignored, also
+    repeated ones. Anything after the object makes the message undecodable.
     The JSON is parsed once per message (one projection), then each field's
     type and value are read from the parsed VARIANT.
     """
     keep = list(messages.columns)
     text = F.col(column).cast("string")
-    parsed = messages.select(*keep, F.try_parse_json(F.when(F.is_valid_utf8(text), text)).alias("_v"))
+    # the parser stops after the first value; in brackets, anything that follows it breaks or lengthens the array
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    parsed = messages.select(*keep, F.try_parse_json(F.when(F.is_valid_utf8(text) & alone, text)).alias("_v"))
 
     def typ(name: str) -> Column:
         return F.schema_of_variant(F.try_variant_get(F.col("_v"), f"$.{name}", "variant"))

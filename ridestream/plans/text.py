@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridestream.operators import words as Wd
 from ridestream.session import prepare, run_dir
 from ridestream.sinks.tables import KeyedTable, overwrite_table
-from ridestream.sources.tables import read_table, spread_for_cpu
+from ridestream.sources.tables import read_table
 
 TEXT_LINES = "text_lines"
 
@@ -21,7 +21,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _text(lines: DataFrame, *columns: str) -> DataFrame:
     """Only the needed columns, spread over all cores before tokenizing."""
-    return spread_for_cpu(lines.select(*columns))
+    return lines.select(*columns)
 
 
 def text_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,20 +75,23 @@ DEFAULT_CUTOFF = dt.datetime(2025, 6, 2, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 def word_totals_upsert(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
                        table: str | None = None) -> DataFrame:
-    """Add the counts of lines arriving from ``cutoff`` on into a totals table built from earlier lines.
+    """Keep a table of word totals current: add lines up to ``cutoff``, then those that arrived later.
 
-    Each increment is merged by word once; merging it again is a no-op, so a
-    rerun adds nothing. Returns the totals table read back.
+    Each increment is named by the arrival time that it reaches, and a run adds
+    only lines from beyond the latest one in the table. A rerun, also with another
+    cutoff, therefore adds nothing. Returns the totals table read back.
     """
     lines = _lines(spark, data_dir)
-    at = F.lit(cutoff).cast("timestamp")
     totals = KeyedTable(spark, table or f"{run_dir(spark, 'word_totals_upsert')}/totals", ["word"],
                         "word string, cnt bigint")
-    stamp = cutoff.strftime("%Y%m%dT%H%M%S")
-    totals.merge(Wd.word_totals(lines.filter(F.col("arrival_time") < at)), f"before-{stamp}", combine="add")
-    increment = Wd.word_totals(lines.filter(F.col("arrival_time") >= at))
-    totals.merge(increment, f"from-{stamp}", combine="add")
-    totals.merge(increment, f"from-{stamp}", combine="add")
+    arrived = F.unix_micros("arrival_time")
+    newest = lines.agg(F.max(arrived)).first()[0]
+    reached = max((int(name.removeprefix("before-")) for name in totals.increments()), default=None)
+    for until in (int(cutoff.timestamp()) * 1_000_000, None if newest is None else newest + 1):
+        if until is not None and (reached is None or until > reached):
+            new = lines.filter((arrived < until) & (F.lit(reached is None) | (arrived >= F.lit(reached or 0))))
+            totals.merge(Wd.word_totals(new), f"before-{until}", combine="add")
+            reached = until
     return totals.read()
 
 

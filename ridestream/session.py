@@ -15,6 +15,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -32,8 +33,9 @@ def build_session(app_name: str = "ridestream", master: str | None = None,
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; every job calls this first."""
+    """Pin the session time zone to UTC and accept JSON with repeated keys; every job calls this first."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -1,9 +1,10 @@
 """Result tables: replaced tables, per-batch partitions and keyed tables merged once per increment.
 
 Without a transactional table format on the class path, a table is a folder
-of immutable snapshots, ``v=<seq>-<increment>``, each complete once its
-``_SUCCESS`` marker exists; readers take the newest complete one and nothing
-is ever deleted. Replacing a table writes a new snapshot. A merge reads the
+of immutable snapshots, ``v=<seq>-<increment>~<attempt>``, each complete once
+its ``_SUCCESS`` marker exists; readers take the newest complete one and nothing
+is ever deleted. A write that was interrupted leaves an incomplete snapshot,
+which no one reads, and its retry writes another attempt. Replacing a table writes a new snapshot. A merge reads the
 newest snapshot, combines it with the increment by key in one shuffle join,
 and writes the next one. The increment id is part of the snapshot name, so
 merging an increment that is already in the table is a no-op: replayed
@@ -62,7 +63,7 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-_SNAPSHOT = re.compile(r"^v=(\d{10})-(.+)$")
+_SNAPSHOT = re.compile(r"^v=(\d{10})-([^~]+)(?:~.+)?$")
 
 
 class KeyedTable:
@@ -86,8 +87,12 @@ class KeyedTable:
                 found.append((int(m.group(1)), m.group(2), f"{self.path}/{name}"))
         return sorted(found)
 
-    def applied(self, increment: str) -> bool:
-        return any(inc == increment for _, inc, _ in self._snapshots())
+    def increments(self) -> list[str]:
+        """Ids of the increments in the table, oldest first."""
+        return [increment for _, increment, _ in self._snapshots()]
+
+    def _attempt(self, seq: int, increment: str) -> str:
+        return f"{self.path}/v={seq:010d}-{increment}~{uuid.uuid4().hex[:12]}"
 
     def _load(self, path: str | None) -> DataFrame:
         if path is None:
@@ -116,7 +121,7 @@ class KeyedTable:
         seq = snaps[-1][0] + 1 if snaps else 0
         columns = self.schema.fieldNames() if hasattr(self.schema, "fieldNames") else \
             self.spark.createDataFrame([], self.schema).columns
-        rows.select(*columns).write.mode("errorifexists").parquet(f"{self.path}/v={seq:010d}-{increment}")
+        rows.select(*columns).write.mode("errorifexists").parquet(self._attempt(seq, increment))
         return True
 
     @staticmethod
@@ -151,5 +156,5 @@ class KeyedTable:
         else:
             raise ValueError(combine)
         out = joined.select(*self.key, *merged)
-        out.write.mode("errorifexists").parquet(f"{self.path}/v={seq:010d}-{increment}")
+        out.write.mode("errorifexists").parquet(self._attempt(seq, increment))
         return True

@@ -14,22 +14,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots before CPU-heavy per-row work, when the scan gives too few.
-
-    A large input already arrives in many partitions and passes unchanged; a
-    small table stored as one file (one task) is dealt round-robin over the
-    cluster's default parallelism, so tokenizing or parsing uses every core.
-    Streaming frames pass unchanged.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_table_stream(spark: SparkSession, root: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the table ``name`` below ``root`` as a file stream.

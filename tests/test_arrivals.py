@@ -115,6 +115,7 @@ def test_stream_in_hourly_files_with_restart_equals_replay(spark, small, tmp_pat
     def run():
         stream = spark.readStream.schema(rides.schema).option("maxFilesPerTrigger", "3").parquet(src)
         SA.run_arrival_stream(stream.drop("hour"), tables).awaitTermination()
+        SA.finish_arrivals(spark, tables)
 
     half = len(hours) // 2
     land(hours[:half])
@@ -145,9 +146,52 @@ def test_chained_file_streams_emit_replay_counts(spark, medium, tmp_path):
                             tables.table("quarantine"), tables.table("cleansing_ckpt")).awaitTermination()
     messages = read_topic_stream(spark, Topic(folder=tables.table("topic")))
     SA.places_from_file_topic_stream(messages, tables).awaitTermination()
+    SA.finish_arrivals(spark, tables)
     got = sorted(map(tuple, read_appended(spark, tables.table("emitted"), SA.COUNT_SCHEMA).collect()))
 
     staged = PF.staged_lines(read_table(spark, medium, "ride_files"), str(tmp_path / "staged"))
     rows = A._prepared(staged.filter(F.col("status") == "valid"))
     want = sorted(map(tuple, A._emitted(L.with_watermark(rows, "path", F.substring("path", 1, 40))).collect()))
     assert len(want) > 0 and got == want
+
+
+def test_results_do_not_depend_on_micro_batches(spark, small, tmp_path):
+    """The feed in arrival order, cut at random rows, also inside a minute; one batch is replayed."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from ridestream.sinks.tables import read_appended
+    from ridestream.streaming import arrivals as SA
+
+    rides = spark.read.parquet(f"{small}/ride_events.parquet")
+    order = Window.orderBy("ingest_time", F.xxhash64(*rides.columns))
+    size = 1200
+    rides.withColumn("row", F.row_number().over(order) - 1).where(F.col("row") < size).write.parquet(str(tmp_path / "feed"))
+    rows = spark.read.parquet(str(tmp_path / "feed"))
+
+    def results(name, cuts):
+        tables = SA.ArrivalTables(str(tmp_path / name))
+        for batch, (a, b) in enumerate(zip([0, *cuts], [*cuts, size])):
+            for _ in range(2 if batch == 1 else 1):
+                SA.process_arrivals(rows.filter(f"row >= {a} AND row < {b}").drop("row"), batch, tables)
+        for _ in range(2):
+            SA.finish_arrivals(spark, tables)
+        schemas = {"emitted": SA.COUNT_SCHEMA, "events": SA.EVENT_SCHEMA, "late_events": SA.LATE_SCHEMA}
+        return {t: sorted(map(str, read_appended(spark, tables.table(t), s).collect())) for t, s in schemas.items()}
+
+    cuts = sorted(np.random.default_rng(8).choice(np.arange(1, size), 5, replace=False).tolist())
+    whole = results("whole", [])
+    assert whole["emitted"] and whole["late_events"]
+    assert results("cut", cuts) == whole
+
+
+def test_interrupted_snapshot_is_written_again(spark, tmp_path):
+    from ridestream.sinks.tables import KeyedTable
+
+    table = KeyedTable(spark, str(tmp_path / "t"), ["word"], "word string, cnt bigint")
+    one = spark.createDataFrame([("a", 1)], "word string, cnt bigint")
+    table.merge(one, "batch-0", combine="add")
+    for marker in (tmp_path / "t").glob("v=*/_SUCCESS"):
+        marker.unlink()  # as an interrupted write leaves it
+    assert table.merge(one, "batch-0", combine="add") and not table.merge(one, "batch-0", combine="add")
+    assert [tuple(r) for r in table.read().collect()] == [("a", 1)]

@@ -115,3 +115,16 @@ def test_gzip_file_lines_keep_paths_and_numbers(spark, tmp_path):
         ("date=2025-06-02/rides a+b.csv.gz", 4, GOOD),
         ("date=2025-06-02/rides-2.csv.gz", 1, GOOD),
     ]
+
+
+def test_json_of_one_object_only(spark):
+    """Made-up messages: text after the object is an error, unknown and repeated fields are not."""
+    good = '{"ride_id": 1, "is_start": true%s}'
+    cases = {good % "": True, good % ', "x": 1, "x": 2': True, good % "" + " ": True, good % "" + " junk": False,
+             good % "" + good % "": False, good % "" + "}": False, good % "" + "," + good % "": False}
+    from ridestream.functions.codec import decode_ride_json
+    from ridestream.session import prepare
+
+    rows = prepare(spark).createDataFrame([(t.encode(),) for t in cases], "value binary")
+    got = {bytes(r.value).decode(): r.ok for r in decode_ride_json(rows).selectExpr("value", "_ride.ok AS ok").collect()}
+    assert got == cases

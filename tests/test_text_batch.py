@@ -90,3 +90,15 @@ def test_dedup_counts_never_exceed_word_count(spark, medium):
     dedup = P.word_count_dedup(spark, medium).withColumnRenamed("cnt", "once")
     joined = dedup.join(P.word_totals(spark, medium), "word", "full")
     assert joined.filter(F.col("cnt").isNull() | (F.col("once") > F.col("cnt"))).count() == 0
+
+
+def test_totals_are_the_same_for_any_cutoff(spark, small, tmp_path):
+    import datetime as dt
+
+    from ridestream.plans import text
+
+    want = sorted(map(tuple, text.word_count(spark, small).collect()))
+    for hour in (12, 15, 3):
+        cutoff = dt.datetime(2025, 6, 2, hour, tzinfo=dt.timezone.utc)
+        got = text.word_totals_upsert(spark, small, cutoff, str(tmp_path / "totals"))
+        assert sorted(map(tuple, got.collect())) == want
