@@ -28,7 +28,7 @@ from ridestream.sources.tables import read_table
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 SPACES = regex.compile(r"[\s\x1c-\x1f][\s\x1c-\x1f]")
 MAX_STATES, MAX_MOVES = 200_000, 1_000_000
-MEMO_WORDS = 500_000
+MEMO_WORDS, MEMO_PARTS = 500_000, 500_000
 DECODE_TOKENS = 4096
 
 # The last token emitted, and of each open path the trie node of its unfinished token and the tokens before that.
@@ -113,26 +113,27 @@ class Transducer:
     def _next(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
         """The state after ``byte`` and the tokens that are certain by then."""
         last, open_paths = state
+        follow, token_at, beside = self.trie.get, self.token_at, self.beside
         paths, ended = [], None
-        for node, tokens in open_paths:
-            node = self.trie.get(node << 8 | byte)
+        for node, tokens in open_paths:  # from the one whose unfinished token begins first
+            node = follow(node << 8 | byte)
             if node is None:
                 continue
-            token = self.token_at[node]
-            if ended is None and token is not None and self.may_follow(tokens[-1] if tokens else last, token):
-                ended = (*tokens, token)
+            if ended is None and (token := token_at[node]) is not None:
+                pair = tokens[-1] if tokens else last, token
+                allowed = beside.get(pair)
+                if self.may_follow(*pair) if allowed is None else allowed:
+                    ended = (*tokens, token)
             if node in self.goes_on:
                 paths.append((node, tokens))
-        common = 0
-        for common, token in enumerate(ended):
-            if any(len(tokens) <= common or tokens[common] != token for _, tokens in paths):
-                break
-        else:
-            common = len(ended)
-        paths.append((0, ended))
-        if not common:
-            return (last, tuple(paths)), ()
-        return (ended[common - 1], tuple((node, tokens[common:]) for node, tokens in paths)), ended[:common]
+        if paths and not paths[0][1]:
+            return (last, (*paths, (0, ended))), ()
+        # what all paths have in common is certain
+        common = len(ended) if not paths else 0
+        while paths and all(len(tokens) > common and tokens[common] == ended[common] for _, tokens in paths):
+            common += 1
+        left = tuple((node, tokens[common:]) for node, tokens in paths)
+        return (ended[common - 1] if common else last, (*left, (0, ended[common:]))), ended[:common]
 
     def encode_part(self, data: bytes) -> tuple[int, ...]:
         """The tokens of one part."""
@@ -157,27 +158,36 @@ class Transducer:
 
 
 class Encoder(dict):
-    """Encodes and decodes texts; maps each word seen, with the space before it, to its tokens."""
+    """Encodes and decodes texts; maps each word seen, taken with a space before it, to its tokens."""
 
     def __init__(self, rank_lines: bytes) -> None:
         super().__init__()
         self.transducer = Transducer(rank_lines)
+        self.parts: dict[str, tuple[int, ...]] = {}
+
+    def _part(self, part: str) -> tuple[int, ...]:
+        tokens = self.parts.get(part)
+        if tokens is None:
+            if len(self.parts) >= MEMO_PARTS:
+                self.parts.clear()
+            tokens = self.parts[part] = self.transducer.encode_part(part.encode())
+        return tokens
+
+    def _parts(self, text: str) -> tuple[int, ...]:
+        return tuple(chain.from_iterable(map(self._part, SPLIT.findall(text))))
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= MEMO_WORDS:
             self.clear()
-        parts = [part.encode() for part in SPLIT.findall(word)]
-        self[word] = tokens = tuple(chain.from_iterable(map(self.transducer.encode_part, parts)))
+        tokens = self[word] = self._parts(" " + word)
         return tokens
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text. Where white space stands alone, no part crosses a space, so words can be looked up."""
         if SPACES.search(text):
-            words = SPLIT.findall(text)
-        else:
-            first, *rest = text.split(" ")
-            words = [first, *(" " + word for word in rest)]
-        return list(chain.from_iterable(map(self.__getitem__, words)))
+            return list(self._parts(text))
+        first, *rest = text.split(" ")
+        return [*self._parts(first), *chain.from_iterable(map(self.__getitem__, rest))]
 
     def decode(self, tokens: Iterable[int]) -> Iterator[str]:
         """Text of a stream of tokens, in pieces; a character split over tokens appears with its last byte."""
