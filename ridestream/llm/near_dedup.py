@@ -37,6 +37,7 @@ SIMILAR_PERCENT = 80
 MINIMA, ROWS, BITS = 128, 4, 2
 MIN_ESTIMATE = 0.6
 BLOCK = 1000
+MAX_BROADCAST_ROWS = 1_000_000  # of 24 bytes; with more candidates, texts are joined to them by a shuffle
 
 _random = np.random.Generator(np.random.PCG64(20240301))
 FACTORS = _random.integers(0, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -216,7 +217,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     groups = candidates.unionAll(candidates.select("centre", "centre").distinct()).toDF("doc_id", "key")
     sizes = groups.groupBy("key").agg(F.count("*").alias("size"))
     texts = docs.select("doc_id", F.col("text").alias("value"))
-    links = components(_compared(groups.join(sizes, "key").join(texts, "doc_id"), _similar_sets(shingle_words)),
+    grouped = groups.join(sizes, "key")
+    if groups.count() <= MAX_BROADCAST_ROWS:
+        grouped = F.broadcast(grouped)  # so that only the texts of candidates move
+    links = components(_compared(texts.join(grouped, "doc_id"), _similar_sets(shingle_words)),
                        f"{folder}/links")
 
     named = classes.join(links, classes["first_id"] == links["child"], "left").select(
