@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
@@ -212,18 +213,22 @@ def round_trip(docs: DataFrame, rank_lines: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(rank_lines)
         written = {rank: str(rank) for rank in encoder.transducer.tokens}
-        for batch in batches:
-            sizes, ids, decoded = [], [], []
-            for text in batch.column("text").to_pylist():
-                tokens, digest = encoder.encode(text or ""), hashlib.sha256()
-                for part in encoder.decode(tokens):
-                    digest.update(part.encode())
-                sizes.append(len(tokens))
-                ids.append(hashlib.sha256(" ".join(map(written.__getitem__, tokens)).encode()).hexdigest())
-                decoded.append(digest.hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        gc.disable()  # the encoder keeps many tuples, none in a cycle; searching them for cycles took a quarter of the time
+        try:
+            for batch in batches:
+                sizes, ids, decoded = [], [], []
+                for text in batch.column("text").to_pylist():
+                    tokens, digest = encoder.encode(text or ""), hashlib.sha256()
+                    for part in encoder.decode(tokens):
+                        digest.update(part.encode())
+                    sizes.append(len(tokens))
+                    ids.append(hashlib.sha256(" ".join(map(written.__getitem__, tokens)).encode()).hexdigest())
+                    decoded.append(digest.hexdigest())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
+                    names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        finally:
+            gc.enable()
 
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
