@@ -64,10 +64,10 @@ def distinct_rides_per_window(events: DataFrame, windows: Windows = DEFAULT_WIND
 
 
 def approx_rides_per_window(events: DataFrame, windows: Windows = DEFAULT_WINDOWS,
-                            lg_config_k: int = 13) -> DataFrame:
+                            lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct rides per cell, event kind and window (HLL sketch).
 
-    Each group keeps a sketch of at most 2^lg_config_k bytes (8 KB, about 1.2%
+    Each group keeps a sketch of at most 2^lg_config_k bytes (16 KB, about 0.8%
     relative error); small groups stay in the sketch's list mode, which is
     near exact. Sketches merge across partitions, so state and shuffle stay
     bounded whatever the number of repeated events.

@@ -62,6 +62,6 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder below the work root for one run of ``job``."""
-    return f"{work_root(spark)}/ridestream/{job}/{uuid.uuid4().hex}"
+def run_dir(spark: SparkSession, job: str, folder: str | None = None) -> str:
+    """A new folder below the work root for one run of ``job``, or ``folder``, where an earlier run goes on."""
+    return folder or f"{work_root(spark)}/ridestream/{job}/{uuid.uuid4().hex}"

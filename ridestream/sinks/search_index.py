@@ -6,8 +6,9 @@ hash of time, location and isStart, so sending a batch again overwrites the
 same documents instead of adding new ones.
 
 Sending runs on the executors: each partition is cut into bulk requests of at
-most ``BULK_ACTIONS`` index actions. Every request yields one status row, so
-failures are reported as data instead of being dropped.
+most ``BULK_ACTIONS`` index actions. A request that fails is sent again, up to
+``ATTEMPTS`` times in all, and yields one status row. Streams stop at a failed
+status, so their micro-batch runs again and no place is lost.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import hashlib
 import json
 import os
 import sys
+import time
 import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,6 +34,7 @@ from ridestream.settings import BULK_ACTIONS, PLACES_DOC_TYPE, PLACES_INDEX
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BULK_STATUS = "bulk_id string, actions int, ok boolean, error string"
+ATTEMPTS = 3
 
 
 def place_documents(places: DataFrame) -> DataFrame:
@@ -86,7 +89,8 @@ def _send(body: str, target: IndexTarget) -> str | None:
                                          headers={"Content-Type": "application/x-ndjson"}, method="POST")
             with urllib.request.urlopen(req, timeout=target.timeout_s) as resp:
                 reply = json.loads(resp.read() or b"{}")
-            return "item errors" if reply.get("errors") else None
+            failed = [item["_id"] for entry in reply.get("items", []) for item in entry.values() if item.get("error")]
+            return f"documents not indexed: {', '.join(failed)}" if failed or reply.get("errors") else None
         name = hashlib.sha256(body.encode("utf-8")).hexdigest()
         os.makedirs(target.folder, exist_ok=True)
         with open(os.path.join(target.folder, f"{name}.ndjson"), "w", encoding="utf-8") as fh:
@@ -104,6 +108,11 @@ def _bulks(target: IndexTarget):
         def flush(rows):
             body = bulk_body(rows, target)
             err = _send(body, target)
+            for attempt in range(1, ATTEMPTS):
+                if err is None:
+                    break
+                time.sleep(attempt)
+                err = _send(body, target)
             statuses.append((hashlib.sha256(body.encode("utf-8")).hexdigest()[:16], len(rows), err is None, err))
 
         for pdf in batches:
@@ -128,3 +137,10 @@ def send_documents(docs_with_ids: DataFrame, target: IndexTarget) -> DataFrame:
     if not (target.url or target.folder):
         raise ValueError("an index target needs a url or a folder")
     return docs_with_ids.select("doc_id", "source").mapInPandas(_bulks(target), BULK_STATUS)
+
+
+def confirm_delivery(status: DataFrame) -> None:
+    """Raise if a stored bulk status reports a failure."""
+    failed = status.filter(~F.col("ok")).first()
+    if failed:
+        raise RuntimeError(f"bulk request {failed.bulk_id} failed: {failed.error}")

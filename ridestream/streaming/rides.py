@@ -10,7 +10,8 @@ from ridestream.operators import rides as R
 from ridestream.operators import windows as W
 from ridestream.session import prepare, run_dir
 from ridestream.settings import DEFAULT_WINDOWS, POPULAR_THRESHOLD, RIDE_FIELDS, Windows
-from ridestream.sinks.search_index import IndexTarget, place_documents, send_documents, with_doc_ids
+from ridestream.sinks.search_index import (BULK_STATUS, IndexTarget, confirm_delivery, place_documents,
+                                          send_documents, with_doc_ids)
 from ridestream.sinks.tables import KeyedTable, append_partition, read_appended
 from ridestream.sinks.topic import Topic, publish, ride_messages
 from ridestream.sources.ride_files import classify_ride_lines
@@ -39,18 +40,18 @@ def cleanse_stream(rides: DataFrame, kept_table: str, topic: Topic, checkpoint:
     return start(rides, process, checkpoint, trigger)
 
 
-def ride_cleansing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_cleansing_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Cleanse the ride event feed as a stream and publish kept events; returns the kept rows."""
-    folder = run_dir(prepare(spark), "ride_cleansing_stream")
+    folder = run_dir(prepare(spark), "ride_cleansing_stream", folder)
     rides = read_table_stream(spark, data_dir, "ride_events")
     query = cleanse_stream(rides, f"{folder}/kept", Topic(folder=f"{folder}/topic"), f"{folder}/checkpoint")
     query.awaitTermination()
     return read_appended(spark, f"{folder}/kept", rides.schema)
 
 
-def ride_file_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_file_stream_scan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ride file lines read as a stream: valid rides to a table, invalid lines to quarantine."""
-    folder = run_dir(prepare(spark), "ride_file_stream_scan")
+    folder = run_dir(prepare(spark), "ride_file_stream_scan", folder)
     lines = read_table_stream(spark, data_dir, "ride_files")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -100,9 +101,9 @@ def archive_topic(messages: DataFrame, archive: str, quarantine: str, checkpoint
     return start(messages, process, checkpoint, trigger)
 
 
-def ride_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_topic_archive(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Copy the ride topic into an archive table keyed by partition and offset; returns the table."""
-    folder = run_dir(prepare(spark), "ride_topic_archive")
+    folder = run_dir(prepare(spark), "ride_topic_archive", folder)
     messages = read_table_stream(spark, data_dir, "ride_messages")
     archive_topic(messages, f"{folder}/archive", f"{folder}/quarantine", f"{folder}/checkpoint").awaitTermination()
     return read_appended(spark, f"{folder}/archive", ARCHIVE_SCHEMA)
@@ -129,9 +130,9 @@ def running_passengers_stream(rides: DataFrame, out_table: str, totals: KeyedTab
     return start(rides, process, checkpoint, trigger)
 
 
-def running_keyed_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_keyed_sum(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Running passengers per cell over the ride feed read as a stream; returns every emitted row."""
-    folder = run_dir(prepare(spark), "running_keyed_sum")
+    folder = run_dir(prepare(spark), "running_keyed_sum", folder)
     totals = KeyedTable(spark, f"{folder}/totals", ["cell_id"], "cell_id int, total bigint")
     rides = read_table_stream(spark, data_dir, "ride_events")
     running_passengers_stream(rides, f"{folder}/running", totals, f"{folder}/checkpoint").awaitTermination()
@@ -157,9 +158,9 @@ def place_counts_update_stream(rides: DataFrame, places: KeyedTable, checkpoint:
     return start(counts, process, checkpoint, trigger, output_mode="update")
 
 
-def popular_places_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_places_table_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Popular places kept current in a table by merging each trigger's places by key."""
-    folder = run_dir(prepare(spark), "popular_places_table_merge")
+    folder = run_dir(prepare(spark), "popular_places_table_merge", folder)
     places = KeyedTable(spark, f"{folder}/places", PLACE_KEY, PLACE_SCHEMA)
     rides = read_table_stream(spark, data_dir, "ride_events")
     place_counts_update_stream(rides, places, f"{folder}/checkpoint").awaitTermination()
@@ -194,5 +195,6 @@ def popular_places_stream(rides: DataFrame, places_table: str, index: IndexTarge
         append_partition(places, places_table, BATCH, batch_id)
         status = send_documents(with_doc_ids(place_documents(places)), index)
         append_partition(status, f"{places_table}_index_status", BATCH, batch_id)
+        confirm_delivery(read_appended(batch.sparkSession, f"{places_table}_index_status/{BATCH}={batch_id}", BULK_STATUS, ""))
         places.unpersist()
     return start(counts, process, checkpoint, trigger, output_mode="append")

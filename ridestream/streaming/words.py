@@ -15,9 +15,9 @@ BATCH = "batch_id"
 TOTALS_SCHEMA = "word string, cnt bigint"
 
 
-def text_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_stream_scan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Lines of text read as a stream and landed in a table; returns the table."""
-    folder = run_dir(prepare(spark), "text_stream_scan")
+    folder = run_dir(prepare(spark), "text_stream_scan", folder)
     lines = read_table_stream(spark, data_dir, "text_lines").select("line_id", "arrival_time", "value")
     run_to_end(lines, lambda df, bid: append_partition(df, f"{folder}/lines", BATCH, bid), f"{folder}/checkpoint")
     return read_appended(spark, f"{folder}/lines", "line_id bigint, arrival_time timestamp, value string")
@@ -34,18 +34,18 @@ def running_totals_stream(lines: DataFrame, totals: KeyedTable, checkpoint: str,
     return start(counts, lambda df, bid: totals.merge(df, f"batch-{bid}"), checkpoint, trigger, output_mode="update")
 
 
-def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_word_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Running word count over the text stream, upserted into a totals table; returns the table."""
-    folder = run_dir(prepare(spark), "running_word_count")
+    folder = run_dir(prepare(spark), "running_word_count", folder)
     totals = KeyedTable(spark, f"{folder}/totals", ["word"], TOTALS_SCHEMA)
     lines = read_table_stream(spark, data_dir, "text_lines")
     running_totals_stream(lines, totals, f"{folder}/checkpoint").awaitTermination()
     return totals.read()
 
 
-def result_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_table_sink(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Streaming word totals written per trigger into a result table; returns the table."""
-    return running_word_count(spark, data_dir)
+    return running_word_count(spark, data_dir, folder)
 
 
 def per_occurrence_stream(lines: DataFrame, out_table: str, totals: KeyedTable, checkpoint: str,
@@ -69,9 +69,9 @@ def per_occurrence_stream(lines: DataFrame, out_table: str, totals: KeyedTable,
     return start(lines, process, checkpoint, trigger)
 
 
-def running_word_count_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_word_count_per_record(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Running word count with one row per token occurrence; returns every emitted row."""
-    folder = run_dir(prepare(spark), "running_word_count_per_record")
+    folder = run_dir(prepare(spark), "running_word_count_per_record", folder)
     totals = KeyedTable(spark, f"{folder}/totals", ["word"], TOTALS_SCHEMA)
     lines = read_table_stream(spark, data_dir, "text_lines")
     per_occurrence_stream(lines, f"{folder}/occurrences", totals, f"{folder}/checkpoint").awaitTermination()
