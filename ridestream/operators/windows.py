@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridestream.operators.rides import cell_centers
@@ -49,6 +49,23 @@ def to_places(counts: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     return cell_centers(counts, grid).select("lon", "lat", "window_end_ms", "is_start", "cnt")
 
 
+def busy_spells(places: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Popular windows of a place that follow each other without a gap, joined into one row.
+
+    Pickups and drop-offs have spells of their own. The peak is the window with
+    the largest count, the earliest of equals.
+    """
+    place = ["lon", "lat", "is_start"]
+    nth = F.row_number().over(Window.partitionBy(*place).orderBy("window_end_ms"))
+    spell = F.col("window_end_ms") - nth * F.lit(windows.slide_ms)  # the same for windows without a gap between them
+    return (places.withColumn("spell", spell).groupBy(*place, "spell")
+            .agg(F.min("window_end_ms").alias("first_end"), F.max("window_end_ms").alias("to_ms"),
+                 F.count(F.lit(1)).alias("windows"),
+                 F.max(F.struct("cnt", (-F.col("window_end_ms")).alias("minus_end"))).alias("peak"))
+            .select(*place, (F.col("first_end") - windows.size_ms).alias("from_ms"), "to_ms", "windows",
+                    F.col("peak.cnt").alias("peak_cnt"), (-F.col("peak.minus_end")).alias("peak_end_ms")))
+
+
 def distinct_rides_per_window(events: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Distinct ride ids per cell, event kind and window, as ``cnt``.
 

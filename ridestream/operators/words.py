@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridestream.functions.text import tokens
@@ -21,6 +21,32 @@ def word_totals(lines: DataFrame, text: str = "value", by: tuple[str, ...] = ())
             .groupBy(*by, "word").agg(F.count(F.lit(1)).alias("cnt")))
 
 
+def trending_words(lines: DataFrame, text: str = "value", arrival: str = "arrival_time", top: int = 10,
+                   hours: int = 24) -> DataFrame:
+    """The ``top`` words of each hour that stand out most against the ``hours`` before it.
+
+    A word's expected count is its share of the earlier tokens, of the hour's
+    tokens; the score is the excess over it in units of its spread. Hours with no
+    earlier tokens have no trends. After the count per hour and word, a word has
+    one row an hour, and only each task's best words are shuffled for the ranks.
+    """
+    hour = F.floor(F.unix_seconds(arrival) / 3600)
+    counts = word_totals(lines.select(hour.alias("hour"), text), text, by=("hour",))
+    day_before = Window.partitionBy("word").orderBy("hour").rangeBetween(-hours, -1)
+    words = counts.withColumn("p", F.coalesce(F.sum("cnt").over(day_before), F.lit(0)))
+
+    totals = counts.groupBy("hour").agg(F.sum("cnt").alias("n"))
+    later = F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + hours))
+    earlier = totals.select("n", later.alias("hour")).groupBy("hour").agg(F.sum("n").alias("m"))
+    expected = F.col("n").cast("double") * F.col("p") / F.col("m")
+    scored = (words.join(totals.join(earlier, "hour"), "hour").withColumn("expected", expected)
+              .withColumn("score", (F.col("cnt") - F.col("expected")) / F.sqrt(F.col("expected") + 1))
+              .filter(F.col("score") > 0))
+    best = Window.partitionBy("hour").orderBy(F.desc("score"), "word")
+    return (scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
+            .select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), "rank", "word", "cnt", "expected", "score"))
+
+
 def distinct_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
     """One row per line id; rows equal in the id are copies of one received line."""
     return lines.dropDuplicates([key])

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridestream.operators import demand as D
 from ridestream.operators import rides as R
+from ridestream.operators import trips as T
 from ridestream.operators import windows as W
 from ridestream.session import prepare
 from ridestream.settings import POPULAR_THRESHOLD, TUMBLING_WINDOWS
@@ -108,6 +112,25 @@ def running_keyed_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.running_passengers(_rides(spark, data_dir))
 
 
+def ride_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One trip per ride, with rides that lack their start or end."""
+    return T.ride_trips(_rides(spark, data_dir))
+
+
+def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips between every pair of pickup and drop-off cells."""
+    return T.trip_flows(ride_trips(spark, data_dir))
+
+
+FORECAST_FROM = dt.datetime(2025, 6, 2, 18, tzinfo=dt.timezone.utc)
+
+
+def pickup_demand_forecast(spark: SparkSession, data_dir: str, cutoff: dt.datetime = FORECAST_FROM) -> DataFrame:
+    """Pickups expected in each cell for every quarter of an hour in the six hours from ``cutoff``."""
+    pickups = R.cell_events(_rides(spark, data_dir)).filter("is_start").select("cell_id", "event_ms")
+    return D.pickup_forecast(pickups, int(cutoff.timestamp()) * 1000)
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what
 # each job returns; the tests compare the jobs with it row for row.
 _EVENTS_SQL = """
@@ -203,3 +226,34 @@ SELECT cell_id, ride_id, is_start, ingest_time,
   CAST(sum(coalesce(passenger_cnt, 0)) OVER (PARTITION BY cell_id ORDER BY ingest_time, ride_id, is_start
        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total
 FROM k"""
+
+
+_TRIPS_SQL = """
+WITH e AS (
+  SELECT *, row_number() OVER (PARTITION BY ride_id, is_start ORDER BY ingest_time, start_time NULLS FIRST,
+      end_time NULLS FIRST, start_lon NULLS FIRST, start_lat NULLS FIRST, end_lon NULLS FIRST, end_lat NULLS FIRST,
+      passenger_cnt NULLS FIRST) AS nth,
+    CASE WHEN is_start THEN start_lon ELSE end_lon END AS lon, CASE WHEN is_start THEN start_lat ELSE end_lat END AS lat
+  FROM ride_events
+), k AS (
+  SELECT *, CASE WHEN lon BETWEEN -74.3125 AND -73.6875 AND lat BETWEEN 40.4375 AND 40.9375 THEN
+      CAST(least(floor((CAST(lon AS DOUBLE) + 74.3125) * 512), 319)
+        + 320 * least(floor((40.9375 - CAST(lat AS DOUBLE)) * 512), 255) AS INTEGER) END AS cell_id
+  FROM e WHERE nth = 1
+), trips AS (
+  SELECT ride_id,
+    CASE WHEN x.ride_id IS NULL THEN 'no_end' WHEN s.ride_id IS NULL THEN 'no_start' ELSE 'complete' END AS status,
+    s.start_time AS pickup_time, x.end_time AS dropoff_time,
+    CAST(floor((epoch_us(x.end_time) - epoch_us(s.start_time)) / 1000000) AS BIGINT) AS duration_s,
+    s.cell_id AS pickup_cell, x.cell_id AS dropoff_cell, coalesce(s.passenger_cnt, x.passenger_cnt) AS passenger_cnt
+  FROM (SELECT * FROM k WHERE is_start) s FULL JOIN (SELECT * FROM k WHERE NOT is_start) x USING (ride_id)
+)
+"""
+
+RIDE_TRIPS_SQL = _TRIPS_SQL + "SELECT * FROM trips"
+
+TRIP_FLOWS_SQL = _TRIPS_SQL + """
+SELECT pickup_cell, dropoff_cell, count(*) AS trips,
+  count(*) / sum(count(*)) OVER (PARTITION BY pickup_cell) AS share,
+  CAST(median(duration_s) FILTER (duration_s >= 0) AS DOUBLE) AS median_s
+FROM trips WHERE pickup_cell IS NOT NULL AND dropoff_cell IS NOT NULL GROUP BY pickup_cell, dropoff_cell"""

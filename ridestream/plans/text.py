@@ -70,6 +70,11 @@ def heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return Wd.heavy_hitters(_text(_lines(spark, data_dir), "value"))
 
 
+def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words of each hour used far more often than in the day before."""
+    return Wd.trending_words(_text(_lines(spark, data_dir), "arrival_time", "value"))
+
+
 DEFAULT_CUTOFF = dt.datetime(2025, 6, 2, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 
@@ -125,3 +130,20 @@ FROM (SELECT line_id, unnest(regexp_split_to_array(lower(replace(value, chr(304)
 WHERE word <> ''"""
 
 TEXT_TABLE_SCAN_SQL = "SELECT line_id, value FROM text_lines"
+
+TRENDING_WORDS_SQL = """
+WITH c AS (
+  SELECT epoch_us(arrival_time) // 3600000000 AS h, word, count(*) AS cnt
+  FROM (SELECT arrival_time,
+          unnest(regexp_split_to_array(lower(replace(value, chr(304), 'i' || chr(775))), '[^a-z0-9_]+')) AS word
+        FROM text_lines)
+  WHERE word <> '' GROUP BY ALL
+), n AS (SELECT h, sum(cnt) AS n FROM c GROUP BY h),
+m AS (SELECT a.h, a.n, sum(b.n) AS m FROM n a JOIN n b ON b.h BETWEEN a.h - 24 AND a.h - 1 GROUP BY ALL),
+p AS (
+  SELECT c.*, coalesce(sum(cnt) OVER (PARTITION BY word ORDER BY h RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0) AS p
+  FROM c
+), e AS (SELECT h, word, cnt, CAST(n * p AS DOUBLE) / CAST(m AS DOUBLE) AS expected FROM p JOIN m USING (h)),
+s AS (SELECT *, (cnt - expected) / sqrt(expected + 1) AS score FROM e)
+SELECT make_timestamptz(h * 3600000000) AS hour, row_number() OVER w AS rank, word, cnt, expected, score
+FROM s WHERE score > 0 WINDOW w AS (PARTITION BY h ORDER BY score DESC, word) QUALIFY rank <= 10"""

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridestream.settings import BULK_ACTIONS, PLACES_DOC_TYPE, PLACES_INDEX
@@ -37,14 +37,17 @@ BULK_STATUS = "bulk_id string, actions int, ok boolean, error string"
 ATTEMPTS = 3
 
 
+def place_document_fields() -> list[Column]:
+    """A document's fields from a place's columns; floats are written as the shortest text that reads back the same."""
+    return [F.col("window_end_ms").cast("string").alias("time"),
+            F.concat_ws(",", F.col("lat").cast("string"), F.col("lon").cast("string")).alias("location"),
+            F.when(F.col("is_start"), F.lit("true")).otherwise(F.lit("false")).alias("isStart"),
+            F.col("cnt").cast("string").alias("cnt")]
+
+
 def place_documents(places: DataFrame) -> DataFrame:
-    """One document per place; floats are written as the shortest text that reads back the same."""
-    return places.select(
-        F.col("window_end_ms").cast("string").alias("time"),
-        F.concat_ws(",", F.col("lat").cast("string"), F.col("lon").cast("string")).alias("location"),
-        F.when(F.col("is_start"), F.lit("true")).otherwise(F.lit("false")).alias("isStart"),
-        F.col("cnt").cast("string").alias("cnt"),
-    )
+    """One document per place."""
+    return places.select(*place_document_fields())
 
 
 def with_doc_ids(docs: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ridestream.sinks.search_index import IndexTarget, confirm_delivery, send_documents
+from ridestream.plans.rides import popular_places
+from ridestream.sinks.search_index import IndexTarget, confirm_delivery, place_documents, send_documents
 from ridestream.streaming import arrivals, rides, words
 
 # Each stream, its table, and the order in which that table's rows arrive, in steps that a stop never splits.
@@ -38,6 +39,20 @@ def test_stream_goes_on_where_it_stopped(spark, small, tmp_path, job, table, ord
     assert resumed.exceptAll(whole).isEmpty()
 
 
+def test_corrected_index_holds_all_places(spark, medium, tmp_path):
+    folder = str(tmp_path / "run")
+    sent = arrivals.places_index_correction(spark, medium, threshold=5, folder=folder)
+    places = rides.KeyedTable(spark, f"{folder}/indexed", rides.PLACE_KEY, rides.PLACE_SCHEMA).read()
+    correct = popular_places(spark, medium, 5)
+    assert places.exceptAll(correct).isEmpty() and correct.exceptAll(places).isEmpty()
+    stream = place_documents(spark.read.parquet(f"{folder}/places"))
+    before = {tuple(r[:3]): r.cnt for r in stream.collect()}
+    rows = sent.collect()
+    assert {r.action for r in rows} == {"create", "update"}
+    assert all(before.get((r.time, r.location, r.isStart)) == r.old_cnt != r.cnt for r in rows)
+    assert arrivals.places_index_correction(spark, medium, threshold=5, folder=folder).isEmpty()
+
+
 def test_failed_delivery_is_reported(spark, tmp_path):
     taken = tmp_path / "taken"
     taken.write_text("a file where the index folder should be")

@@ -14,6 +14,7 @@ JOBS = [
     ("document_word_count", P.DOCUMENT_WORD_COUNT_SQL),
     ("word_count_by_source", P.WORD_COUNT_BY_SOURCE_SQL),
     ("word_count_dedup", P.WORD_COUNT_DEDUP_SQL),
+    ("trending_words", P.TRENDING_WORDS_SQL),
 ]
 
 
