@@ -2,10 +2,11 @@
 
 The encoding of a text's every prefix ends in one token that may follow the one
 before it: a pair of tokens may stand side by side if the merges leave it as it is.
-The transducer reads bytes and keeps the encodings that can still go on, namely
-those up to each point where a token that is not yet complete may begin. What all
-of them have in common can no longer change and is emitted. Such a set of
-encodings is one state; states and their transitions are made when first met.
+The transducer reads bytes and keeps all tokens that have begun and may go on, each
+with the token before it. Such a set is one state; states and their transitions are
+made when first met. Each transition writes the token that ends the encoding so far.
+Encodings that can still go on soon agree on all but their last tokens; what they
+agree on is emitted, after LOOKAHEAD bytes or at the end of the part.
 """
 
 from __future__ import annotations
@@ -31,10 +32,13 @@ SPACES = regex.compile(r"[\s\x1c-\x1f][\s\x1c-\x1f]")
 MAX_STATES, MAX_MOVES = 200_000, 1_000_000
 MEMO_WORDS, MEMO_PARTS = 500_000, 500_000
 DECODE_TOKENS = 4096
+LOOKAHEAD = 4096  # bytes
+RANK_BITS = 24
+MAX_RANK = (1 << RANK_BITS) - 1
 
-# The last token emitted, and of each open path the trie node of its unfinished token and the tokens before that.
-State = tuple[int | None, tuple[tuple[int, tuple[int, ...]], ...]]
-START: State = (None, ((0, ()),))
+# Of each token that has begun: its node in the trie, and the token before it.
+State = tuple[tuple[int, int | None], ...]
+START: State = ((0, None),)
 
 
 def read_ranks(rank_file: str) -> bytes:
@@ -50,17 +54,20 @@ class Transducer:
         pairs = (line.split() for line in rank_lines.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.size = {rank: len(token) for token, rank in self.ranks.items()}
         self.made_of: dict[int, tuple[int, int] | None] = {}
         self.beside: dict[tuple[int | None, int], bool] = {}
         # a trie of the tokens: node * 256 + byte leads on, and a node may be a token and the beginning of longer ones
         self.trie: dict[int, int] = {}
         self.token_at: list[int | None] = [None]
+        self.depth = [0]
         for token, rank in self.ranks.items():
             node = 0
-            for byte in token:
+            for depth, byte in enumerate(token, 1):
                 node = self.trie.setdefault(node << 8 | byte, len(self.token_at))
                 if node == len(self.token_at):
                     self.token_at.append(None)
+                    self.depth.append(depth)
             self.token_at[node] = rank
         self.goes_on = {key >> 8 for key in self.trie}
         self._forget()
@@ -68,7 +75,7 @@ class Transducer:
     def _forget(self) -> None:
         self.states: dict[State, int] = {START: 0}
         self.held: list[State] = [START]
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.moves: dict[int, int] = {}  # state and byte to the next state and the token that ends
 
     def halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; None for a byte, and for a token that merges never make."""
@@ -111,30 +118,38 @@ class Transducer:
             self.beside[before, token] = allowed
         return allowed
 
-    def _next(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        """The state after ``byte`` and the tokens that are certain by then."""
-        last, open_paths = state
+    def _next(self, state: State, byte: int) -> tuple[State, int]:
+        """The state after ``byte`` and the token that ends there."""
         follow, token_at, beside = self.trie.get, self.token_at, self.beside
-        paths, ended = [], None
-        for node, tokens in open_paths:  # from the one whose unfinished token begins first
+        begun, ended = [], None
+        for node, before in state:  # from the unfinished token that begins first
             node = follow(node << 8 | byte)
             if node is None:
                 continue
             if ended is None and (token := token_at[node]) is not None:
-                pair = tokens[-1] if tokens else last, token
-                allowed = beside.get(pair)
-                if self.may_follow(*pair) if allowed is None else allowed:
-                    ended = (*tokens, token)
+                allowed = beside.get((before, token))
+                if self.may_follow(before, token) if allowed is None else allowed:
+                    ended = token
             if node in self.goes_on:
-                paths.append((node, tokens))
-        if paths and not paths[0][1]:
-            return (last, (*paths, (0, ended))), ()
-        # what all paths have in common is certain
-        common = len(ended) if not paths else 0
-        while paths and all(len(tokens) > common and tokens[common] == ended[common] for _, tokens in paths):
-            common += 1
-        left = tuple((node, tokens[common:]) for node, tokens in paths)
-        return (ended[common - 1] if common else last, (*left, (0, ended[common:]))), ended[:common]
+                begun.append((node, before))
+        return (*begun, (0, ended)), ended
+
+    def _settled(self, ends: list[int], state: State) -> int:
+        """How many bytes, of those that ``ends`` has tokens for, have their final tokens whatever follows."""
+        at = {len(ends) - self.depth[node] for node, _ in state}
+        while len(at) > 1 and min(at) >= 0:
+            last = max(at)
+            at.remove(last)
+            at.add(last - self.size[ends[last - 1]])
+        return max(0, min(at))
+
+    def _emitted(self, ends: list[int], until: int) -> list[int]:
+        """The tokens of the first ``until`` bytes, found from the last one back."""
+        out = []
+        while until:
+            out.append(ends[until - 1])
+            until -= self.size[out[-1]]
+        return out[::-1]
 
     def encode_part(self, data: bytes) -> tuple[int, ...]:
         """The tokens of one part."""
@@ -143,19 +158,23 @@ class Transducer:
             return (rank,)
         if len(self.held) > MAX_STATES or len(self.moves) > MAX_MOVES:
             self._forget()
-        at, out, moves = 0, (), self.moves
-        for byte in data:
-            move = moves.get(at << 8 | byte)
-            if move is None:
-                state, emitted = self._next(self.held[at], byte)
-                number = self.states.setdefault(state, len(self.held))
-                if number == len(self.held):
-                    self.held.append(state)
-                move = moves[at << 8 | byte] = number, emitted
-            at, emitted = move
-            if emitted:
-                out += emitted
-        return out + self.held[at][1][-1][1]
+        at, out, ends, moves = 0, [], [], self.moves
+        for start in range(0, len(data), LOOKAHEAD):
+            if start:
+                sure = self._settled(ends, self.held[at])
+                out += self._emitted(ends, sure)
+                del ends[:sure]
+            for byte in data[start:start + LOOKAHEAD]:
+                move = moves.get(at << 8 | byte)
+                if move is None:
+                    state, ended = self._next(self.held[at], byte)
+                    number = self.states.setdefault(state, len(self.held))
+                    if number == len(self.held):
+                        self.held.append(state)
+                    move = moves[at << 8 | byte] = number << RANK_BITS | ended
+                at = move >> RANK_BITS
+                ends.append(move & MAX_RANK)
+        return (*out, *self._emitted(ends, len(ends)))
 
 
 class Encoder(dict):
