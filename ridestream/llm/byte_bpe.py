@@ -16,7 +16,7 @@ import codecs
 import gc
 import hashlib
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -30,7 +30,7 @@ from ridestream.sources.tables import read_table
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 SPACES = regex.compile(r"[\s\x1c-\x1f][\s\x1c-\x1f]")
 MAX_STATES, MAX_MOVES = 200_000, 1_000_000
-MEMO_WORDS, MEMO_PARTS = 500_000, 500_000
+MEMO_WORDS, MEMO_PARTS = 250_000, 250_000  # in each of a memo's two generations
 DECODE_TOKENS = 4096
 LOOKAHEAD = 4096  # bytes
 RANK_BITS = 24
@@ -159,13 +159,14 @@ class Transducer:
         if len(self.held) > MAX_STATES or len(self.moves) > MAX_MOVES:
             self._forget()
         at, out, ends, moves = 0, [], [], self.moves
+        known = moves.get
         for start in range(0, len(data), LOOKAHEAD):
             if start:
                 sure = self._settled(ends, self.held[at])
                 out += self._emitted(ends, sure)
                 del ends[:sure]
             for byte in data[start:start + LOOKAHEAD]:
-                move = moves.get(at << 8 | byte)
+                move = known(at << 8 | byte)
                 if move is None:
                     state, ended = self._next(self.held[at], byte)
                     number = self.states.setdefault(state, len(self.held))
@@ -177,37 +178,41 @@ class Transducer:
         return (*out, *self._emitted(ends, len(ends)))
 
 
-class Encoder(dict):
-    """Encodes and decodes texts; maps each word seen, taken with a space before it, to its tokens."""
+class Memo(dict):
+    """Remembers results for keys; once ``limit`` are held, those not asked for again are dropped."""
 
-    def __init__(self, rank_lines: bytes) -> None:
+    def __init__(self, result: Callable[[str], tuple[int, ...]], limit: int) -> None:
         super().__init__()
-        self.transducer = Transducer(rank_lines)
-        self.parts: dict[str, tuple[int, ...]] = {}
+        self.result, self.limit, self.older = result, limit, {}
+
+    def __missing__(self, key: str) -> tuple[int, ...]:
+        found = self.older.get(key)
+        if found is None:
+            found = self.result(key)
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
 
-    def _part(self, part: str) -> tuple[int, ...]:
-        tokens = self.parts.get(part)
-        if tokens is None:
-            if len(self.parts) >= MEMO_PARTS:
-                self.parts.clear()
-            tokens = self.parts[part] = self.transducer.encode_part(part.encode())
-        return tokens
 
-    def _parts(self, text: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(map(self._part, SPLIT.findall(text))))
+class Encoder:
+    """Encodes and decodes texts; remembers words, taken with a space before them, and the parts of others."""
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= MEMO_WORDS:
-            self.clear()
-        tokens = self[word] = self._parts(" " + word)
-        return tokens
+    def __init__(self, rank_lines: bytes) -> None:
+        self.transducer = Transducer(rank_lines)
+        self.parts = Memo(lambda part: self.transducer.encode_part(part.encode()), MEMO_PARTS)
+        self.words = Memo(lambda word: self._parts(" " + word), MEMO_WORDS)
+
+    def _parts(self, text: str) -> tuple[int, ...]:
+        return tuple(chain.from_iterable(map(self.parts.__getitem__, SPLIT.findall(text))))
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text. Where white space stands alone, no part crosses a space, so words can be looked up."""
         if SPACES.search(text):
             return list(self._parts(text))
         first, *rest = text.split(" ")
-        return [*self._parts(first), *chain.from_iterable(map(self.__getitem__, rest))]
+        return [*self._parts(first), *chain.from_iterable(map(self.words.__getitem__, rest))]
 
     def decode(self, tokens: Iterable[int]) -> Iterator[str]:
         """Text of a stream of tokens, in pieces; a character split over tokens appears with its last byte."""
