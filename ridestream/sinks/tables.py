@@ -1,10 +1,10 @@
 """Result tables: replaced tables, per-batch partitions and keyed tables merged once per increment.
 
-Without a transactional table format on the class path, a table is a folder
-of immutable snapshots, ``v=<seq>-<increment>~<attempt>``, each complete once
+A replaced table is a plain Parquet folder. Without a transactional table format on
+the class path, a keyed table is a folder of immutable snapshots, ``v=<seq>-<increment>~<attempt>``, each complete once
 its ``_SUCCESS`` marker exists; readers take the newest complete one and nothing
 is ever deleted. A write that was interrupted leaves an incomplete snapshot,
-which no one reads, and its retry writes another attempt. Replacing a table writes a new snapshot. A merge reads the
+which no one reads, and its retry writes another attempt. A merge reads the
 newest snapshot, combines it with the increment by key in one shuffle join,
 and writes the next one. The increment id is part of the snapshot name, so
 merging an increment that is already in the table is a no-op: replayed
@@ -25,17 +25,23 @@ from pyspark.sql.types import StructType
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the content of the table at ``path`` with ``df`` and return it read back.
 
-    The rows become the table's newest snapshot; earlier snapshots stay on
-    disk untouched.
+    The table is plain Parquet, so any reader of ``path`` sees the current rows
+    alone. What was there before is kept beside it as ``<path>.replaced-<id>``,
+    for the owner to delete. An interrupted run leaves the old table in place or,
+    between the two renames, no table; running again completes it.
     """
-    table = KeyedTable(df.sparkSession, path, [], df.schema)
-    table.write_snapshot(df, f"run-{uuid.uuid4().hex}")
-    return table.read()
-
-
-def read_table_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The newest complete snapshot of a table written by ``overwrite_table``."""
-    return KeyedTable(spark, path, [], schema).read()
+    spark, path, run = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex
+    df.write.parquet(f"{path}.new-{run}")
+    fs, table, jvm = _fs(spark, path)
+    if fs.exists(table):
+        _rename(fs, table, jvm.org.apache.hadoop.fs.Path(f"{path}.replaced-{run}"))
+    _rename(fs, jvm.org.apache.hadoop.fs.Path(f"{path}.new-{run}"), table)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _rename(fs, old, new) -> None:
+    if not fs.rename(old, new):
+        raise OSError(f"could not rename {old} to {new}")
 
 
 def append_partition(df: DataFrame, path: str, column: str, value: int | str) -> None:

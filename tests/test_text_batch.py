@@ -103,3 +103,12 @@ def test_totals_are_the_same_for_any_cutoff(spark, small, tmp_path):
         cutoff = dt.datetime(2025, 6, 2, hour, tzinfo=dt.timezone.utc)
         got = text.word_totals_upsert(spark, small, cutoff, str(tmp_path / "totals"))
         assert sorted(map(tuple, got.collect())) == want
+
+
+def test_replaced_table_reads_plainly(spark, small, tmp_path):
+    table = str(tmp_path / "totals")
+    P.word_count(spark, small, table)
+    again = P.word_count(spark, small, table)
+    plain = spark.read.parquet(table)
+    assert plain.columns == ["word", "cnt"]
+    assert plain.count() == again.count() == plain.select("word").distinct().count()
