@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridestream.sources.tables import read_table
 
-# A comment, an element whose content is not text, or a tag. Unclosed ones end with the page.
+# A comment, a drawing closed in its own tag, an element whose content is not text, or a tag. Unclosed ones end with
+# the page. A head is no such element, as its end tag may be left out; what it holds is.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|iframe|svg|textarea|select|head)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
+    r"|<(script|style|noscript|template|iframe|svg|textarea|select|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>", re.S | re.I)
 SPACE = re.compile(r"\s+")

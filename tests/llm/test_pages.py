@@ -21,6 +21,13 @@ def test_article_without_its_surroundings():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p> ") == ""
 
 
+def test_open_head_and_empty_drawing_hide_no_text():
+    text = "It rained all night, and the wind took two old trees down by the church."
+    for head in ("<head><title>T</title><meta charset=utf-8><body>", "<head><title>T</title><link rel=icon href=i>",
+                 "<head><title>T</title></head><body><svg viewBox='0 0 1 1'/>", "<svg><title>T</title><path d='M0'/></svg>"):
+        assert html_text.main_text(f"<html>{head}<article><p>{text}</p></article>") == text, head
+
+
 def test_cut_is_minimal():
     rng = random.Random(7)
     for _ in range(200):
