@@ -31,8 +31,8 @@ MARKUP = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>", re.S | re.I)
 SPACE = re.compile(r"\s+")
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+INVISIBLE = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -43,6 +43,13 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 # Log odds, content against boilerplate, of an element around a block; the strongest for and against count.
 ELEMENTS = {"article": 4.0, "main": 3.0, "nav": -8.0, "aside": -8.0, "footer": -8.0, "form": -8.0, "button": -8.0,
             "header": -3.0, "dialog": -8.0, "menu": -8.0}
+# Nothing in these is the page's content, not even an article; other boilerplate may be an article's wrapper.
+SURE_ELEMENTS = frozenset("nav aside footer button dialog menu".split())
+PAGE_ELEMENTS = frozenset("html head body".split())  # their names describe the whole page
+# Names that tell what a layout has or what a post is about, not what the element is.
+DESCRIPTION = re.compile(r"(?<!\S)(?:(?:has|no|with|without|category|tag)[-_]\S+|\S+[-_](?:open|closed|enabled|disabled))(?!\S)", re.I)
+# Such elements hold articles of their own: what readers write, and teasers of other pages.
+OTHER_ARTICLES = re.compile(r"(?:^|[\s_-])(?:comments?|replies|disqus|related|recommended|sponsor(?:ed)?)(?:$|[\s_-])", re.I)
 CONTENT_NAME = re.compile(r"^(?:article|content|post|entry|story|main|body)(?:$|[-_])", re.I)
 BOILERPLATE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar"
@@ -59,6 +66,7 @@ class Element:
     tag: str
     odds: float
     number: int
+    sure: bool = False  # that no article inside is the page's content
 
 
 @dataclass
@@ -70,18 +78,30 @@ class Block:
     text: str = ""
 
 
-def _element_odds(tag: str, attributes: str, outer: float) -> float:
-    """Odds of an element's content: a boilerplate element settles it, else the best sign so far counts."""
-    own = ELEMENTS.get(tag, 0.0)
+def _opened(tag: str, attributes: str, outer: Element, number: int) -> Element:
+    """An element with the odds of its content: boilerplate counts first, else the best sign so far.
+
+    An article or main element starts anew inside a wrapper that only looks like
+    boilerplate. One inside a part of another article is a comment or a teaser.
+    """
+    if tag in PAGE_ELEMENTS:
+        return Element(tag, outer.odds, number, outer.sure)
+    own, sure = ELEMENTS.get(tag, 0.0), outer.sure or tag in SURE_ELEMENTS
     if attributes:
-        names = " ".join(filter(None, (x for found in NAMES.findall(attributes) for x in found)))
-        if BOILERPLATE_NAME.search(names) or HIDDEN.search(NAMES.sub("", attributes)):
-            own = BOILERPLATE_NAME_ODDS
+        found = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
+        names = DESCRIPTION.sub(" ", " ".join(found[x] for x in ("class", "id", "role") if x in found))
+        hidden = "hidden" in found or bool(INVISIBLE.search(found.get("style", "")))
+        if hidden or BOILERPLATE_NAME.search(names) or found.get("aria-hidden", "").lower() == "true":
+            own, sure = BOILERPLATE_NAME_ODDS, sure or hidden or bool(OTHER_ARTICLES.search(names))
         elif own == 0.0 and any(map(CONTENT_NAME.search, names.split())):
             own = CONTENT_NAME_ODDS
-    if tag == "header" and outer > 0:
+    if tag == "header" and outer.odds > 0:
         own = 0.0  # the heading of an article, not of the site
-    return min(own, outer) if min(own, outer) < 0 else max(own, outer)
+    if own < 0:
+        sure = sure or outer.odds >= ELEMENTS["article"]
+    elif tag in ("article", "main") and not sure:
+        return Element(tag, max(own, outer.odds), number)
+    return Element(tag, min(own, outer.odds) if min(own, outer.odds) < 0 else max(own, outer.odds), number, sure)
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -126,7 +146,7 @@ def blocks_of(html: str) -> list[Block]:
                         break
             if not mark[2] and tag not in VOID:
                 number += 1
-                open_elements.append(Element(tag, _element_odds(tag, mark[4], open_elements[-1].odds), number))
+                open_elements.append(_opened(tag, mark[4], open_elements[-1], number))
     add(html[at:])
     closed()
     return found

@@ -21,6 +21,18 @@ def test_article_without_its_surroundings():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p> ") == ""
 
 
+def test_careless_names_around_an_article():
+    text = "It rained all night, and the wind took two old trees down by the church."
+    for attributes in ("class=has-sidebar", "class='page no-sidebar'", "style='overflow:hidden'", "aria-hidden=false",
+                       "class='sidebar-layout'", "id=search data-id=menu"):
+        for tag, inner in (("body", "div"), ("body", "article"), ("div", "article"), ("div", "main")):
+            page = f"<{tag} {attributes}><{inner} class=content><p>{text}</p></{inner}></{tag}>"
+            assert html_text.main_text(page) == text, page
+    for attributes in ("hidden", "style='color:red;display: none'", "class=related-posts", "class=comments"):
+        assert html_text.main_text(f"<div {attributes}><article><p>{text}</p></article></div>") == "", attributes
+    assert html_text.main_text(f"<article><p>{text}</p><div class=widget><article><p>Read on.</p></article></div></article>") == text
+
+
 def test_open_head_and_empty_drawing_hide_no_text():
     text = "It rained all night, and the wind took two old trees down by the church."
     for head in ("<head><title>T</title><meta charset=utf-8><body>", "<head><title>T</title><link rel=icon href=i>",
