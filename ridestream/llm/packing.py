@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridestream.llm.near_dedup import near_duplicates
 from ridestream.sources.tables import read_table
 
 CAPACITY = 8192  # bytes of UTF-8, which bound the tokens of any byte-level vocabulary
@@ -68,7 +69,8 @@ def _pack_shard(capacity: int):
         piece = np.arange(len(row)) - np.repeat(np.cumsum(whole + 1) - whole - 1, whole + 1)
         start = piece * capacity
         length = np.minimum(capacity, docs["length"].to_numpy()[row] - start)
-        sources, clusters = _bits(docs["source"]), _bits(docs["cluster"])
+        sources = _bits(docs["source"])
+        clusters = [same | near << len(docs) for same, near in zip(_bits(docs["same_text"]), _bits(docs["cluster"]))]
         placed = pack(length.tolist(), [sources[r] for r in row], [clusters[r] for r in row], capacity)
         bins, offsets = np.array(placed, np.int64).reshape(-1, 2).T
         return pd.DataFrame({"bin_id": bins + key[0] * BIN_IDS, "offset": offsets, "doc_id": docs["doc_id"].array[row],
@@ -77,24 +79,30 @@ def _pack_shard(capacity: int):
     return run
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY, clusters: DataFrame | None = None) -> DataFrame:
     """Where each part of each document goes: (bin_id, offset, doc_id, piece, start, length).
 
     Spans count bytes of the UTF-8 text. A text longer than ``capacity`` is cut
     into pieces of that size and a last one, which all go to different bins. Null
     and empty texts get one piece of length 0. Documents without a source conflict
     by cluster only. Texts that differ in case or white space alone are one
-    cluster. Repeated rows are packed as often as they occur.
+    cluster; ``clusters`` (doc_id, cluster) names further ones, such as those of
+    near duplicates. Repeated rows are packed as often as they occur.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     measured = docs.select(
         "doc_id", "source", F.octet_length(text).cast("bigint").alias("length"),
-        F.when(F.octet_length(text) > 0, F.xxhash64(F.regexp_replace(F.lower(text), r"\s+", " "))).alias("cluster"))
+        F.when(F.octet_length(text) > 0, F.xxhash64(F.regexp_replace(F.lower(text), r"\s+", " "))).alias("same_text"))
+    if clusters is None:
+        measured = measured.withColumn("cluster", F.lit(None).cast("bigint"))
+    else:  # joined to lengths and keys, so that no text moves
+        measured = measured.join(clusters.groupBy("doc_id").agg(F.min("cluster").alias("cluster")), "doc_id", "left")
     shards = -(-docs.count() // SHARD_DOCS) or 1
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard")
     return measured.groupBy(shard).applyInPandas(_pack_shard(capacity), PLAN_SCHEMA)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Packing plan of the documents table."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """Packing plan of the documents table, near duplicates in different sequences."""
+    docs = read_table(spark, data_dir, "documents")
+    return pack_documents(docs, clusters=near_duplicates(docs).select("doc_id", F.col("component_id").alias("cluster")))

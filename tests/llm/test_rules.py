@@ -69,6 +69,14 @@ def test_tightest_compatible_bin():
     assert packing.pack([6, 5, 4], [1, 2, 4], [1, 1, 1], 10) == [(0, 0), (1, 0), (2, 0)]
 
 
+def test_near_duplicates_are_packed_apart(spark, tmp_path):
+    words = [f"w{i}" for i in range(80)]
+    rows = [(i, " ".join([*words[:-1], f"end{i}"]), f"s{i}") for i in range(3)] + [(3, "something else", "s3")]
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    bins = {r.doc_id: r.bin_id for r in packing.packed_sequences(spark, str(tmp_path)).collect()}
+    assert len(bins) == 4 and len({bins[i] for i in range(3)}) == 3
+
+
 @pytest.mark.parametrize("capacity", [7, 100])
 def test_packing_is_whole_and_free_of_conflicts(documents, capacity):
     rng = random.Random(4)
