@@ -22,8 +22,10 @@ MIN_KEPT_PERCENT = 50
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-# A line ends well with closing punctuation, possibly inside quotes or brackets.
-LINE_END = r"[.!?:;…。！？]['\")\]»”’]*[\x20\x09-\x0D]*$"
+# A line ends well with closing punctuation, possibly inside quotes or brackets and before white space.
+LINE_END = r"[.!?:;…。！？]"
+CLOSING = "'\")]»”’"
+BLANK = " \t\n\x0b\x0c\r\x85\u2028\u2029"
 # Menus and breadcrumbs part their items by these characters.
 NAVIGATION = r"[|»›•·>]"
 MIN_NAVIGATION = 3
@@ -86,7 +88,8 @@ def _line_passes(line: Column) -> Column:
     decorated = 100 * count(SYMBOLS) > MAX_SYMBOL_PERCENT * F.char_length(line)
     navigation = count(NAVIGATION) >= MIN_NAVIGATION
     notice = (F.octet_length(line) <= MAX_NOTICE_BYTES) & line.rlike(BOILERPLATE)
-    return F.substring(line, -8, 8).rlike(LINE_END) & (plain | ~(decorated | navigation)) & ~notice
+    last = F.substring(F.rtrim(F.rtrim(line, F.lit(BLANK)), F.lit(CLOSING)), -1, 1)
+    return last.rlike(LINE_END) & (plain | ~(decorated | navigation)) & ~notice
 
 
 def judge(docs: DataFrame) -> DataFrame:

@@ -38,6 +38,12 @@ def test_lines_decide(documents):
     assert got[1].clean_text == prose
 
 
+def test_white_space_and_quotes_after_a_sentence(documents):
+    ends = [".", "." + " " * 60, ".\t\r", ".)" + "\"')]" * 5 + " " * 9, " " * 20, ", " + "\"" * 12]
+    got = {r.doc_id: r for r in quality.judge(documents(["It rained all night" + end for end in ends])).collect()}
+    assert [got[i].kept_line_chars > 0 for i in range(len(ends))] == [True] * 4 + [False] * 2
+
+
 def _verdict(url, rules):
     host = path = ""
     if url and "://" in url:
