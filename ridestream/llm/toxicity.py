@@ -1,9 +1,11 @@
 """Toxicity scores that see through leetspeak, spaced-out and stretched words.
 
-Disguised writing is taken as a noisy channel. Each disguised word is a lattice of
-characters: a digit or sign may stand for a letter or for nothing, a repeated
-letter for one. The Viterbi path under a trigram character model, counted over
-all documents, is the restored word. Plain words have a single path, themselves.
+Disguised writing is taken as a noisy channel. Each disguised word or run of
+letters written apart is a lattice of characters: a digit or sign may stand for a
+letter or for nothing, a repeated letter for one, and a space or sign may also part
+two words. The Viterbi path under a trigram character model, counted over all
+documents, and the frequencies of words in labelled ones is what was meant. Plain
+words have a single path, themselves.
 
 Restored words are weighed by a lexicon of word beginnings that labelled toxic
 documents have more often than others, and a logistic model turns a document's
@@ -17,7 +19,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +43,7 @@ CLASSES = 28  # of the character model: outside a word, a to z, any other letter
 
 EDGE = ".,;:!?\"'()[]{}«»“”‘’…¿¡"
 DECORATION = re.compile(r"([^\w\s])\1{2,}$|^([^\w\s])\2{2,}")
-SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
+SPACED = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
 STRETCHED = re.compile(r"(.)\1\1")
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -81,46 +83,81 @@ def character_model(docs: DataFrame) -> np.ndarray:
 
 @dataclass
 class Restorer:
-    """Decodes disguised words under the character model ``model``."""
+    """Decodes disguised words under the character model ``model`` and the costs of ``known`` words."""
 
     model: np.ndarray
+    known: dict[str, float] = field(default_factory=dict)
 
-    def decode(self, written: str) -> str:
-        """The most likely word behind ``written`` (lower case, no white space)."""
-        paths = {(0, 0): (0.0, "")}
+    def __post_init__(self) -> None:
+        self._beginnings = {word[:n] for word in self.known for n in range(len(word) + 1)} | {""}
+
+    def decode(self, written: str) -> list[str]:
+        """The most likely words behind ``written`` (lower case).
+
+        A path is (cost, cost at the start of its last word, letters), the letters
+        linked from last to first. Paths meet when they agree in the last two
+        letters and in the last word, as far as that begins a known one.
+        """
+        def ended(a: int, b: int, word: str | None, cost: float, start: float) -> float:
+            cost -= self.model[a, b, 0]
+            return min(cost, start + self.known[word]) if word in self.known else cost
+
+        paths: dict[tuple, tuple] = {(0, 0, ""): (0.0, 0.0, None)}
+        apart = SPACED.fullmatch(written) is not None
+        repeats = not apart or STRETCHED.search("".join(written.split())) is not None
         before = ""
         for c in written:
+            space = c.isspace()
             if c.isalpha():
-                options = [(c, 0.0)] + [("", REPEAT_COST)] * (c == before)
+                options = [(c, 0.0)] + [("", REPEAT_COST)] * (repeats and c == before)
             else:
-                options = [("", NOTHING_COST if c in LEET else 0.0)] + [(x, LETTER_COST) for x in LEET.get(c, "")]
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, word) in paths.items():
+                nothing = NOTHING_COST if c in LEET else 0.0
+                options = [("", nothing)] + [(x, LETTER_COST) for x in LEET.get(c, "")]
+                if not c.isalnum():
+                    options.append((" ", nothing))
+            reached: dict[tuple, tuple] = {}
+            for (a, b, word), (cost, start, letters) in paths.items():
                 for letter, more in options:
-                    if letter:
-                        k = _class(letter)
-                        state, total = (b, k), cost + more - self.model[a, b, k]
+                    if letter == " ":
+                        if b == 0:
+                            continue
+                        total = begun = ended(a, b, word, cost, start) + more
+                        state = b, 0, ""
+                    elif letter:
+                        k, longer = _class(letter), None if word is None else word + letter
+                        state = b, k, longer if longer in self._beginnings else None
+                        total, begun = cost + more - self.model[a, b, k], start
                     else:
-                        state, total = (a, b), cost + more
-                    if state not in reached or (total, word + letter) < reached[state]:
-                        reached[state] = total, word + letter
-            paths, before = reached, c
-        return min((cost - self.model[a, b, 0], word) for (a, b), (cost, word) in paths.items())[1]
+                        state, total, begun = (a, b, word), cost + more, start
+                    if state not in reached or total < reached[state][0]:
+                        reached[state] = total, begun, (letters, letter) if letter else letters
+            paths = reached
+            if not space:
+                before = c
+        letters = min(((cost if b == 0 else ended(a, b, word, cost, start), letters)
+                       for (a, b, word), (cost, start, letters) in paths.items()), key=lambda path: path[0])[1]
+        found = []
+        while letters:
+            letters, letter = letters
+            found.append(letter)
+        return "".join(reversed(found)).split()
 
     def words(self, token: str) -> list[str]:
-        """The words of a lower-case token, restored where it is disguised."""
+        """The words of a lower-case token or run of letters, restored where it is disguised."""
+        if SPACED.fullmatch(token):
+            return self.decode(token) if any(map(str.isalpha, token)) else []
         core = DECORATION.sub("", token).strip(EDGE)
         if core.isalpha():
-            return [self.decode(core)] if STRETCHED.search(core) else [core]
+            return self.decode(core) if STRETCHED.search(core) else [core]
         letters = sum(map(str.isalpha, core))
         parts = WORD.findall(core)
         disguised = any(c in LEET for c in core) or len(parts) > 2 and max(map(len, parts)) == 1
-        return [self.decode(core)] if letters and disguised and len(core) <= 40 else parts
+        return self.decode(core) if letters and disguised else parts
 
     def tokens(self, text: str) -> set[str]:
-        """Distinct lower-case tokens of a text; letters written apart count as one token."""
+        """Distinct lower-case tokens of a text; a run of letters written apart counts as one token."""
         text = text.lower()
-        return {*text.split(), *(m[0].replace(" ", "") for m in SPACED.finditer(text))}
+        return {*text.split(), *SPACED.findall(text)}
 
 
 def stems(word: str) -> list[str]:
@@ -234,7 +271,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Scorer:
         weight = math.log(a / (sizes[1] + 1)) - math.log(b / (sizes[0] + 1)) - 1.64 * math.sqrt(1 / a + 1 / b)
         if weight > MIN_WEIGHT:
             scorer.lexicon[stem] = weight
-    scorer = Scorer(restorer, scorer.lexicon)
+    words = {s[:-1]: n + other.get(s, 0) for s, n in often.items() if s.endswith("$")}
+    scorer = Scorer(Restorer(restorer.model, {w: math.log(sum(words.values()) / n) for w, n in words.items()}), scorer.lexicon)
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -78,6 +78,13 @@ def test_disguised_words_are_restored(scorer):
     assert (model.scores(["", None, "the old river", "call 555 0199 in 2024"]) < 0.5).all()
 
 
+def test_words_written_apart_are_told_from_their_neighbours(scorer):
+    model = scorer[0]
+    for insult in ("a i d i o t", "o l d m o r o n", "i\nd\ni\no\nt", "a s c u u u m", "old/m0r0n", "x" * 30 + "." + "y" * 30 + ".m0r0n"):
+        assert model.scores([f"you are {insult} walk home"])[0] > 0.5, insult
+    assert model.scores(["you a b c d e walk r i v e r home"])[0] < 0.5
+
+
 def test_nothing_is_learned_without_labels(documents, spark):
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
     assert toxicity.clean_documents(documents(ODD_TEXTS), labels).count() == len(ODD_TEXTS)
