@@ -25,7 +25,6 @@ from ridestream.settings import DEFAULT_WINDOWS, POPULAR_THRESHOLD, Windows
 from ridestream.sinks.search_index import IndexTarget, place_documents, send_documents, with_doc_ids
 from ridestream.sinks.tables import overwrite_table
 from ridestream.sources.tables import read_table
-from ridestream.sources.topic import read_topic
 
 # Path prefix length used as the coarse, order-preserving bucket of file groups.
 PATH_BUCKET_CHARS = 40
@@ -113,7 +112,7 @@ def popular_places_stream(spark: SparkSession, data_dir: str, threshold: int = P
 def popular_places_from_topic(spark: SparkSession, data_dir: str, threshold: int = POPULAR_THRESHOLD) -> DataFrame:
     """Popular places from the cleansed rides topic, read from the earliest offset and indexed."""
     folder = run_dir(prepare(spark), "popular_places_from_topic")
-    rides, _ = ingest(read_topic(spark, landed_topic(data_dir)), folder)
+    rides = ingest(spark, landed_topic(data_dir), folder).rides(spark)
     grouped, group, coarse = _minute_groups(_prepared(rides), "msg_time")
     rows = L.with_watermark(grouped, group, coarse)
     return _places_and_index(spark, _emitted(rows), "popular_places_from_topic", threshold)

@@ -21,7 +21,6 @@ from ridestream.sinks.tables import overwrite_table
 from ridestream.sinks.topic import Topic, publish, ride_messages
 from ridestream.sources.ride_files import classify_ride_lines, percent_decoded, read_ride_file_lines
 from ridestream.sources.tables import read_table
-from ridestream.sources.topic import read_topic
 
 RIDE_FILES = "ride_files"
 
@@ -137,7 +136,7 @@ def popular_places_from_files(spark: SparkSession, data_dir: str, threshold: int
     quarantine(staged, folder)
     topic = Topic(folder=f"{folder}/topic")
     publish(ride_messages(cleanse(staged)), topic)
-    rides, _ = ingest(read_topic(spark, topic), f"{folder}/places_job")
+    rides = ingest(spark, topic, f"{folder}/places_job").rides(spark)
     counts = W.count_cell_windows(R.cell_events(rides))
     return W.to_places(W.popular(counts, threshold))
 

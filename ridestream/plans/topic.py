@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,11 @@ from ridestream.sinks.tables import overwrite_table
 from ridestream.functions.codec import encode_ride_json
 from ridestream.sinks.topic import Topic, publish
 from ridestream.sources.tables import read_table, table_path
-from ridestream.sources.topic import decoded_rides, first_copies, read_topic, undecodable, with_decoded
-from ridestream.settings import RIDE_FIELDS
+from ridestream.sources.subscription import ConsumerGroup, deliver
+from ridestream.sources.topic import first_copies, read_topic
+
+CONSUMER_GROUP = "myGroup"
+PAUSE = datetime(2025, 6, 2, 12, tzinfo=timezone.utc)
 
 
 def landed_topic(data_dir: str, name: str = "ride_messages") -> Topic:
@@ -21,35 +24,29 @@ def landed_topic(data_dir: str, name: str = "ride_messages") -> Topic:
     return Topic(folder=table_path(data_dir, name))
 
 
-def staged_messages(messages: DataFrame, folder: str) -> DataFrame:
-    """Decode every message once and write it below ``folder``, partitioned by decodability."""
-    path = f"{folder}/decoded-{uuid.uuid4().hex}"
-    outcome = F.when(F.col("_ride.ok"), F.lit("decoded")).otherwise(F.lit("rejected"))
-    (with_decoded(messages).withColumn("outcome", outcome)
-     .write.mode("errorifexists").partitionBy("outcome").parquet(path))
-    return messages.sparkSession.read.parquet(path)
+def ingest(spark: SparkSession, topic: Topic, folder: str) -> ConsumerGroup:
+    """Deliver what is new on the topic to the group that keeps its offsets below ``folder``."""
+    group = ConsumerGroup(CONSUMER_GROUP, folder)
+    deliver(spark, topic, group)
+    return group
 
 
-def ingest(messages: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Decode messages; quarantine undecodable ones. Returns (rides, rejects)."""
-    staged = staged_messages(messages, folder)
-    rides = (staged.filter(F.col("outcome") == "decoded")
-             .select("msg_partition", "msg_offset", "msg_time", *[F.col(f"_ride.{c}").alias(c) for c in RIDE_FIELDS]))
-    rejects = overwrite_table(staged.filter(F.col("outcome") == "rejected")
-                              .select("msg_partition", "msg_offset", "msg_time", "value"), f"{folder}/quarantine")
-    return rides, rejects
+def ride_topic_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Decoded rides from the topic, read from the earliest offset or, in the same ``folder``, from the stored ones."""
+    return ingest(prepare(spark), landed_topic(data_dir), run_dir(spark, "ride_topic_ingest", folder)).rides(spark)
 
 
-def ride_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded rides from the topic, read from the earliest offset."""
-    rides, _ = ingest(read_topic(prepare(spark), landed_topic(data_dir)), run_dir(spark, "ride_topic_ingest"))
-    return rides
+def ride_topic_rejects(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Quarantine of messages that cannot be decoded as rides."""
+    return ingest(prepare(spark), landed_topic(data_dir), run_dir(spark, "ride_topic_rejects", folder)).undecodable(spark)
 
 
-def ride_topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine of messages that cannot be decoded as rides."""
-    _, rejects = ingest(read_topic(prepare(spark), landed_topic(data_dir)), run_dir(spark, "ride_topic_rejects"))
-    return rejects
+def ride_topic_subscription(spark: SparkSession, data_dir: str, pause: datetime = PAUSE, folder: str | None = None) -> DataFrame:
+    """Read the topic up to ``pause``, stop, and go on from the stored offsets; what each of the runs delivered."""
+    group = ConsumerGroup(CONSUMER_GROUP, run_dir(prepare(spark), "ride_topic_subscription", folder))
+    deliver(spark, landed_topic(data_dir), group, until=pause)
+    deliver(spark, landed_topic(data_dir), group)
+    return group.reports(spark)
 
 
 def ride_topic_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +67,6 @@ def ride_topic_publish(spark: SparkSession, data_dir: str, topic: Topic | None =
     return out
 
 
-def undecodable_count(spark: SparkSession, data_dir: str) -> int:
-    """Number of messages on the landed topic that cannot be decoded."""
-    return undecodable(read_topic(prepare(spark), landed_topic(data_dir))).count()
-
-
 # Reference SQL (DuckDB): a message decodes when it is UTF-8 JSON of one object
 # with an integer ride_id and a boolean is_start; optional fields of another
 # type read as null.
@@ -135,3 +127,10 @@ RIDE_TOPIC_DEDUP_SQL = """
 SELECT msg_partition, msg_offset, msg_time, value FROM (
   SELECT *, row_number() OVER (PARTITION BY value ORDER BY msg_time, msg_partition, msg_offset) AS k
   FROM ride_messages WHERE value IS NOT NULL) WHERE k = 1"""
+
+RIDE_TOPIC_SUBSCRIPTION_SQL = DECODED_MESSAGES_SQL + """, stop AS (
+  SELECT msg_partition, min(msg_offset) AS stop_at FROM r WHERE msg_time >= TIMESTAMPTZ '2025-06-02 12:00:00+00' GROUP BY msg_partition
+)
+SELECT CAST(CASE WHEN stop_at IS NULL OR msg_offset < stop_at THEN 1 ELSE 2 END AS INTEGER) AS run, msg_partition, min(msg_offset) AS first_offset,
+       max(msg_offset) AS last_offset, count(*) AS messages, count(*) FILTER (WHERE ok) AS rides, count(*) FILTER (WHERE NOT ok) AS undecodable
+FROM r LEFT JOIN stop USING (msg_partition) GROUP BY 1, msg_partition"""

@@ -51,6 +51,29 @@ def append_partition(df: DataFrame, path: str, column: str, value: int | str) ->
      .partitionBy(column).parquet(path))
 
 
+def append_once(df: DataFrame, path: str, column: str, value: int | str) -> bool:
+    """Add ``df`` as partition ``column=value`` of the table; return False when the partition is there already.
+
+    The partition appears whole, by a rename, and never changes, so a stream that
+    reads the table sees each of its rows once, also when a micro-batch that writes
+    it is replayed.
+    """
+    fs, target, jvm = _fs(df.sparkSession, f"{path.rstrip('/')}/{column}={value}")
+    if fs.exists(target):
+        return False
+    staged = f"{path.rstrip('/')}/_new-{uuid.uuid4().hex}"  # readers pass over names that begin so
+    df.write.parquet(staged)
+    _rename(fs, jvm.org.apache.hadoop.fs.Path(staged), target)
+    return True
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The values of a numeric partition column that the table has, ascending."""
+    fs, hpath, _ = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return sorted(int(n.partition("=")[2]) for n in names if n.startswith(f"{column}="))
+
+
 def read_appended(spark: SparkSession, path: str, schema, partition: str = "batch_id") -> DataFrame:
     """Read a table written by ``append_partition`` without its partition column.
 

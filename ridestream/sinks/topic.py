@@ -8,6 +8,7 @@ no key and a UTF-8 JSON value of the nine ride fields.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,13 +16,17 @@ from pyspark.sql import functions as F
 
 from ridestream.functions.codec import encode_ride_json
 from ridestream.settings import CLEANSED_RIDES_TOPIC
+from ridestream.sinks.tables import append_once
 
 
 @dataclass(frozen=True)
 class Topic:
+    """A Kafka topic or a folder of records; ``partitions`` is Kafka's number of them, needed to go on from stored offsets."""
+
     name: str = CLEANSED_RIDES_TOPIC
     bootstrap_servers: str | None = None
     folder: str | None = None
+    partitions: int = 1
 
     def __post_init__(self):
         if not (self.bootstrap_servers or self.folder):
@@ -52,16 +57,15 @@ def publish(messages: DataFrame, topic: Topic, batch: int | None = None) -> None
     """Send messages (columns ``key``, ``value``) to the topic.
 
     Kafka delivery is at least once: producer retries may repeat a message.
-    A folder topic writes each batch id to its own sub-folder, replacing it, so
-    a replayed micro-batch is not published twice.
+    A folder topic adds each batch id once and never changes it, so neither a
+    replayed micro-batch nor a stream that reads the topic sees a message twice.
     """
     if topic.bootstrap_servers:
         (messages.select("key", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", topic.bootstrap_servers)
          .option("topic", topic.name).save())
         return
-    target = f"{topic.folder.rstrip('/')}/batch={0 if batch is None else batch}"
-    _as_records(messages, topic, batch).write.mode("overwrite").parquet(target)
+    append_once(_as_records(messages, topic, batch), topic.folder, "batch", uuid.uuid4().hex if batch is None else batch)
 
 
 def publish_stream(rides: DataFrame, topic: Topic, checkpoint: str, trigger: dict | None = None):

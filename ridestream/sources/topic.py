@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from ridestream.functions.codec import decode_ride_json
 from ridestream.settings import RIDE_FIELDS
 from ridestream.sinks.topic import Topic
 
+EARLIEST = -2  # Kafka's number for a partition's earliest offset
 MESSAGE_COLUMNS = ("msg_partition", "msg_offset", "msg_time", "topic", "msg_key", "value")
 
 
@@ -17,12 +20,16 @@ def _from_kafka(df: DataFrame) -> DataFrame:
                      F.col("timestamp").alias("msg_time"), "topic", F.col("key").alias("msg_key"), "value")
 
 
-def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
-    """All records of the topic from the earliest offset, as a batch."""
+def read_topic(spark: SparkSession, topic: Topic, offsets: dict[int, int] | None = None) -> DataFrame:
+    """The records of the topic as a batch, from the earliest offset.
+
+    Kafka reads the partitions in ``offsets`` from there on; a folder has no such
+    start, so its reader filters by offset.
+    """
     if topic.bootstrap_servers:
-        return _from_kafka(spark.read.format("kafka")
-                           .option("kafka.bootstrap.servers", topic.bootstrap_servers)
-                           .option("subscribe", topic.name).option("startingOffsets", "earliest").load())
+        reader = spark.read.format("kafka").option("kafka.bootstrap.servers", topic.bootstrap_servers)
+        start = json.dumps({topic.name: {str(p): offsets.get(p, EARLIEST) for p in range(topic.partitions)}}) if offsets else "earliest"
+        return _from_kafka(reader.option("subscribe", topic.name).option("startingOffsets", start).load())
     return spark.read.option("recursiveFileLookup", "true").parquet(topic.folder).select(*MESSAGE_COLUMNS)
 
 

@@ -12,12 +12,13 @@ from ridestream.session import prepare, run_dir
 from ridestream.settings import DEFAULT_WINDOWS, POPULAR_THRESHOLD, RIDE_FIELDS, Windows
 from ridestream.sinks.search_index import (BULK_STATUS, IndexTarget, confirm_delivery, place_documents,
                                           send_documents, with_doc_ids)
-from ridestream.sinks.tables import KeyedTable, append_partition, read_appended
+from ridestream.sinks.tables import KeyedTable, append_once, append_partition, read_appended
 from ridestream.sinks.topic import Topic, publish, ride_messages
 from ridestream.sources.ride_files import classify_ride_lines
 from ridestream.sources.tables import read_table_stream
 from ridestream.sources.topic import with_decoded
 from ridestream.streaming.runner import run_to_end, start
+from ridestream.streaming.totals import STEP, add_sums, carry_totals
 
 BATCH = "batch_id"
 VALID_LINE_SCHEMA = ("path string, line_no bigint, ride_id bigint, is_start boolean, start_time timestamp, "
@@ -109,33 +110,35 @@ def ride_topic_archive(spark: SparkSession, data_dir: str, folder: str | None =
     return read_appended(spark, f"{folder}/archive", ARCHIVE_SCHEMA)
 
 
-def running_passengers_stream(rides: DataFrame, out_table: str, totals: KeyedTable, checkpoint: str,
-                              trigger: dict | None = None):
-    """Running passenger totals per cell, one output row per geofenced event.
+def running_passengers_stream(rides: DataFrame, folder: str, trigger: dict | None = None):
+    """Running passenger totals per cell within each micro-batch, and what the micro-batch adds to each cell.
 
-    Inside a micro-batch the prefix sums run as in ``operators.rides``; each
-    cell then adds the total carried from earlier batches, kept in ``totals``.
-    A replayed batch reads the totals as they were before it.
+    The prefix sums run per ingest minute, so a busy cell is never one sort.
+    ``total_passengers`` turns them into totals since the beginning.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        increment = f"batch-{batch_id}"
-        carried = totals.read_before(increment).withColumnRenamed("total", "carried")
         kept = R.passenger_rows(batch).persist()
-        out = (R.running_passengers_of(kept).join(carried, "cell_id", "left")
-               .select("cell_id", "ride_id", "is_start", "ingest_time",
-                       (F.col("total") + F.coalesce(F.col("carried"), F.lit(0))).cast("bigint").alias("total")))
-        append_partition(out, out_table, BATCH, batch_id)
-        totals.merge(kept.groupBy("cell_id").agg(F.sum("p").alias("total")), increment, combine="add")
+        append_once(R.running_passengers_of(kept, "minute"), f"{folder}/within_batch", STEP, batch_id)
+        add_sums(kept.groupBy("cell_id").agg(F.sum("p").alias("added")), folder, batch_id)
         kept.unpersist()
-    return start(rides, process, checkpoint, trigger)
+    return start(rides, process, f"{folder}/checkpoint", trigger)
+
+
+def total_passengers(spark: SparkSession, folder: str, trigger: dict | None = None):
+    """Add to each row of ``running_passengers_stream`` what its cell had before; one output row per event."""
+    def emit(carried: DataFrame, batch_id: int, steps: list[int]) -> None:
+        within = spark.read.schema(f"{RUNNING_SCHEMA}, {STEP} bigint").parquet(f"{folder}/within_batch")
+        out = within.where(F.col(STEP).isin(steps)).join(carried, ["cell_id", STEP]).select(
+            "cell_id", "ride_id", "is_start", "ingest_time", (F.col("total") + F.col("carried")).alias("total"))
+        append_partition(out, f"{folder}/running", BATCH, batch_id)
+    return carry_totals(spark, folder, "cell_id", "int", emit, trigger)
 
 
 def running_keyed_sum(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Running passengers per cell over the ride feed read as a stream; returns every emitted row."""
     folder = run_dir(prepare(spark), "running_keyed_sum", folder)
-    totals = KeyedTable(spark, f"{folder}/totals", ["cell_id"], "cell_id int, total bigint")
-    rides = read_table_stream(spark, data_dir, "ride_events")
-    running_passengers_stream(rides, f"{folder}/running", totals, f"{folder}/checkpoint").awaitTermination()
+    running_passengers_stream(read_table_stream(spark, data_dir, "ride_events"), folder).awaitTermination()
+    total_passengers(spark, folder).awaitTermination()
     return read_appended(spark, f"{folder}/running", RUNNING_SCHEMA)
 
 

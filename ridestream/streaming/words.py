@@ -10,6 +10,7 @@ from ridestream.session import prepare, run_dir
 from ridestream.sinks.tables import KeyedTable, append_partition, read_appended
 from ridestream.sources.tables import read_table_stream
 from ridestream.streaming.runner import run_to_end, start
+from ridestream.streaming.totals import add_sums, carry_totals
 
 BATCH = "batch_id"
 TOTALS_SCHEMA = "word string, cnt bigint"
@@ -48,33 +49,30 @@ def result_table_sink(spark: SparkSession, data_dir: str, folder: str | None = N
     return running_word_count(spark, data_dir, folder)
 
 
-def per_occurrence_stream(lines: DataFrame, out_table: str, totals: KeyedTable, checkpoint: str,
-                          trigger: dict | None = None):
-    """Emit (word, running total) for every token occurrence.
+def per_occurrence_stream(spark: SparkSession, folder: str, trigger: dict | None = None):
+    """Emit (word, running total) for every token occurrence that ``word_sums_stream`` has added up.
 
-    Per micro-batch: count each word's new occurrences, add them to the total
-    carried in ``totals`` (as it was before this batch, so a replay emits the
-    same rows) and expand the range of new totals. The expansion is chunked so
-    a very frequent word is spread over tasks.
+    The range of a word's new totals is expanded in chunks, so a very frequent word is
+    spread over tasks.
     """
+    def emit(carried: DataFrame, batch_id: int, steps: list[int]) -> None:
+        ranges = carried.select("word", F.col("carried").alias("start"), "added")
+        append_partition(Wd.numbered_occurrences(ranges), f"{folder}/occurrences", BATCH, batch_id)
+    return carry_totals(spark, folder, "word", "string", emit, trigger)
+
+
+def word_sums_stream(lines: DataFrame, folder: str, trigger: dict | None = None):
+    """Append how often each word occurs in each micro-batch of ``lines``."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        increment = f"batch-{batch_id}"
-        added = Wd.word_totals(batch).withColumnRenamed("cnt", "added").persist()
-        before = totals.read_before(increment).withColumnRenamed("cnt", "start")
-        ranges = (added.join(before, "word", "left")
-                  .select("word", F.coalesce(F.col("start"), F.lit(0)).alias("start"), "added"))
-        append_partition(Wd.numbered_occurrences(ranges), out_table, BATCH, batch_id)
-        totals.merge(added.withColumnRenamed("added", "cnt"), increment, combine="add")
-        added.unpersist()
-    return start(lines, process, checkpoint, trigger)
+        add_sums(Wd.word_totals(batch).withColumnRenamed("cnt", "added"), folder, batch_id)
+    return start(lines, process, f"{folder}/checkpoint", trigger)
 
 
 def running_word_count_per_record(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Running word count with one row per token occurrence; returns every emitted row."""
     folder = run_dir(prepare(spark), "running_word_count_per_record", folder)
-    totals = KeyedTable(spark, f"{folder}/totals", ["word"], TOTALS_SCHEMA)
-    lines = read_table_stream(spark, data_dir, "text_lines")
-    per_occurrence_stream(lines, f"{folder}/occurrences", totals, f"{folder}/checkpoint").awaitTermination()
+    word_sums_stream(read_table_stream(spark, data_dir, "text_lines"), folder).awaitTermination()
+    per_occurrence_stream(spark, folder).awaitTermination()
     return read_appended(spark, f"{folder}/occurrences", TOTALS_SCHEMA)
 
 

@@ -145,7 +145,7 @@ def test_chained_file_streams_emit_replay_counts(spark, medium, tmp_path):
     SA.cleanse_files_stream(read_table_stream(spark, medium, "ride_files"), tables.table("topic"),
                             tables.table("quarantine"), tables.table("cleansing_ckpt")).awaitTermination()
     messages = read_topic_stream(spark, Topic(folder=tables.table("topic")))
-    SA.places_from_file_topic_stream(messages, tables).awaitTermination()
+    SA.file_topic_arrivals_stream(messages, tables).awaitTermination()
     SA.finish_arrivals(spark, tables)
     got = sorted(map(tuple, read_appended(spark, tables.table("emitted"), SA.COUNT_SCHEMA).collect()))
 

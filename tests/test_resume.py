@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridestream.plans.rides import popular_places
+from ridestream.plans.topic import ride_topic_ingest
 from ridestream.sinks.search_index import IndexTarget, confirm_delivery, place_documents, send_documents
-from ridestream.streaming import arrivals, rides, words
+from ridestream.streaming import arrivals, overdue, rides, words
 
 # Each stream, its table, and the order in which that table's rows arrive, in steps that a stop never splits.
 STREAMS = [
@@ -15,10 +16,15 @@ STREAMS = [
     (rides.ride_file_stream_scan, "ride_files", "path"),
     (rides.ride_topic_archive, "ride_messages", "msg_time"),
     (rides.popular_places_table_merge, "ride_events", "ingest_time"),
+    (rides.running_keyed_sum, "ride_events", "ingest_time"),
+    (words.running_word_count_per_record, "text_lines", "line_id"),
     (arrivals.watermark_late_data, "ride_events", "ingest_time"),
     (arrivals.cell_window_count_stream, "ride_events", "ingest_time"),
     (arrivals.popular_places_from_topic, "ride_messages", "msg_time"),
+    (arrivals.popular_places_partition_watermark, "ride_messages", "msg_time"),
     (arrivals.popular_places_stream_from_files, "ride_files", "path"),
+    (overdue.overdue_ride_alerts, "ride_events", "ingest_time"),
+    (ride_topic_ingest, "ride_messages", "msg_time"),
 ]
 
 
@@ -39,17 +45,15 @@ def test_stream_goes_on_where_it_stopped(spark, small, tmp_path, job, table, ord
     assert resumed.exceptAll(whole).isEmpty()
 
 
-def test_corrected_index_holds_all_places(spark, medium, tmp_path):
+def test_correction_completes_the_index_that_the_stream_has_filled(spark, medium, tmp_path):
     folder = str(tmp_path / "run")
-    sent = arrivals.places_index_correction(spark, medium, threshold=5, folder=folder)
-    places = rides.KeyedTable(spark, f"{folder}/indexed", rides.PLACE_KEY, rides.PLACE_SCHEMA).read()
-    correct = popular_places(spark, medium, 5)
-    assert places.exceptAll(correct).isEmpty() and correct.exceptAll(places).isEmpty()
-    stream = place_documents(spark.read.parquet(f"{folder}/places"))
+    stream = place_documents(arrivals.popular_places_stream(spark, medium, threshold=5, folder=folder))
     before = {tuple(r[:3]): r.cnt for r in stream.collect()}
-    rows = sent.collect()
+    rows = arrivals.places_index_correction(spark, medium, threshold=5, folder=folder).collect()
     assert {r.action for r in rows} == {"create", "update"}
     assert all(before.get((r.time, r.location, r.isStart)) == r.old_cnt != r.cnt for r in rows)
+    correct = {tuple(r[:3]): r.cnt for r in place_documents(popular_places(spark, medium, 5)).collect()}
+    assert before | {(r.time, r.location, r.isStart): r.cnt for r in rows} == correct
     assert arrivals.places_index_correction(spark, medium, threshold=5, folder=folder).isEmpty()
 
 

@@ -47,13 +47,14 @@ def land(spark, folder, batches, schema):
 
 
 def test_per_record_counts_across_batches_and_restart(spark, tmp_path):
-    src, out = str(tmp_path / "in"), str(tmp_path / "out")
-    totals = KeyedTable(spark, str(tmp_path / "totals"), ["word"], SW.TOTALS_SCHEMA)
+    src, run_folder = str(tmp_path / "in"), str(tmp_path / "run")
+    out = f"{run_folder}/occurrences"
     schema = "line_id bigint, value string"
 
     def run():
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src)
-        SW.per_occurrence_stream(stream, out, totals, str(tmp_path / "ckpt")).awaitTermination()
+        SW.word_sums_stream(stream, run_folder).awaitTermination()
+        SW.per_occurrence_stream(spark, run_folder).awaitTermination()
 
     land(spark, src, [[(1, "to be to")]], schema)
     run()
