@@ -12,7 +12,7 @@ paragraph goes with the article around it, and a lone sentence in a menu does no
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -22,14 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridestream.sources.tables import read_table
 
-# A comment, a drawing closed in its own tag, an element whose content is not text, or a tag. Unclosed ones end with
-# the page. A head is no such element, as its end tag may be left out; what it holds is.
+# A comment, a drawing closed in its own tag, an element whose content is not text, or a tag. Unclosed elements end with
+# the page, unclosed tags before the next one. A head is no such element, as its end tag may be left out; what it holds is.
+ATTRIBUTES = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+"
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
-    r"|<(script|style|noscript|template|iframe|svg|textarea|select|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>", re.S | re.I)
+    rf"|<svg\b{ATTRIBUTES}(?<=/)>"
+    rf"|<(script|style|noscript|template|iframe|svg|textarea|select|title)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/<>]*)({ATTRIBUTES})(?:>|(?=<)|\Z)"
+    r"|<[!?/][^<>]*+(?:>|(?=<)|\Z)", re.S | re.I)
 SPACE = re.compile(r"\s+")
 ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 INVISIBLE = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
@@ -51,13 +52,21 @@ DESCRIPTION = re.compile(r"(?<!\S)(?:(?:has|no|with|without|category|tag)[-_]\S+
 # Such elements hold articles of their own: what readers write, and teasers of other pages.
 OTHER_ARTICLES = re.compile(r"(?:^|[\s_-])(?:comments?|replies|disqus|related|recommended|sponsor(?:ed)?)(?:$|[\s_-])", re.I)
 CONTENT_NAME = re.compile(r"^(?:article|content|post|entry|story|main|body)(?:$|[-_])", re.I)
-BOILERPLATE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar"
-    r"|footer|masthead|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|login|share|sharing|social"
-    r"|related|recommended|comments?|replies|disqus|widget|copyright|legal|toolbar|pagination|complementary|contentinfo"
-    r"|search)(?:$|[\s_-])", re.I)
+BOILERPLATE_WORDS = frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs sidebar "
+    "footer masthead cookie cookies consent notice alert popup modal newsletter subscribe signup login share sharing social "
+    "related recommended comment comments replies disqus widget copyright legal toolbar pagination complementary contentinfo "
+    "search".split())
+BOILERPLATE_NAME = re.compile(rf"(?:^|[\s_-])(?:{'|'.join(sorted(BOILERPLATE_WORDS))})(?:$|[\s_-])", re.I)
+# Words that say nothing about what an element holds. In an article, a name with any other word is the name of a topic.
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box button buttons center col column container content fixed form google group header icon icons inline inner "
+    "item items left link links list main message middle more outer overlay page panel post posts right row section site slot sticky text "
+    "top unit wrap wrapper".split())
 CONTENT_NAME_ODDS, BOILERPLATE_NAME_ODDS = 2.0, -8.0
+PAGE_FORM_ODDS = -1.5  # of a form right below the body, which may hold the whole page
 BASE_ODDS, LENGTH_ODDS, LINK_ODDS = -0.5, 2.5, -4.0  # of any block, for 200 characters or more, for nothing but links
+ARTICLE_LINK_ODDS = -2.5  # the same in an article, which may have lists of links
 NEXT_COST, SAME_ELEMENT_COST = 0.5, 0.5
 
 
@@ -78,6 +87,14 @@ class Block:
     text: str = ""
 
 
+def _names_boilerplate(names: str, in_article: bool) -> bool:
+    """Whether class names and the like are those of boilerplate; ``share-price`` in an article is not, ``share-bar`` is."""
+    if not BOILERPLATE_NAME.search(names):
+        return False
+    words = [set(filter(str.isalpha, re.split("[_-]", name))) for name in names.lower().split()]
+    return not in_article or any(w & BOILERPLATE_WORDS and w <= BOILERPLATE_WORDS | LAYOUT_WORDS for w in words)
+
+
 def _opened(tag: str, attributes: str, outer: Element, number: int) -> Element:
     """An element with the odds of its content: boilerplate counts first, else the best sign so far.
 
@@ -91,10 +108,12 @@ def _opened(tag: str, attributes: str, outer: Element, number: int) -> Element:
         found = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
         names = DESCRIPTION.sub(" ", " ".join(found[x] for x in ("class", "id", "role") if x in found))
         hidden = "hidden" in found or bool(INVISIBLE.search(found.get("style", "")))
-        if hidden or BOILERPLATE_NAME.search(names) or found.get("aria-hidden", "").lower() == "true":
+        if hidden or _names_boilerplate(names, outer.odds >= ELEMENTS["article"]) or found.get("aria-hidden", "").lower() == "true":
             own, sure = BOILERPLATE_NAME_ODDS, sure or hidden or bool(OTHER_ARTICLES.search(names))
         elif own == 0.0 and any(map(CONTENT_NAME.search, names.split())):
             own = CONTENT_NAME_ODDS
+    if tag == "form" and outer.tag in PAGE_ELEMENTS and own == ELEMENTS["form"]:
+        own = PAGE_FORM_ODDS
     if tag == "header" and outer.odds > 0:
         own = 0.0  # the heading of an article, not of the site
     if own < 0:
@@ -108,6 +127,7 @@ def blocks_of(html: str) -> list[Block]:
     """The blocks of a page that have text, in page order."""
     found: list[Block] = []
     open_elements = [Element("", 0.0, 0)]
+    open_tags: Counter[str] = Counter()
     block, links, number, at = Block(), 0, 0, 0
 
     def add(text: str) -> None:
@@ -136,10 +156,11 @@ def blocks_of(html: str) -> list[Block]:
             links = 0 if mark[2] else 1
         elif tag not in INLINE:
             block = closed()
-            if mark[2] or tag in SELF_CLOSING:
+            if open_tags[tag] and (mark[2] or tag in SELF_CLOSING):
                 # up to the last open one of this kind; one in another container stays open
                 for depth in range(len(open_elements) - 1, 0, -1):
                     if open_elements[depth].tag == tag:
+                        open_tags.subtract(e.tag for e in open_elements[depth:])
                         del open_elements[depth:]
                         break
                     if not mark[2] and open_elements[depth].tag not in SELF_CLOSING:
@@ -147,6 +168,7 @@ def blocks_of(html: str) -> list[Block]:
             if not mark[2] and tag not in VOID:
                 number += 1
                 open_elements.append(_opened(tag, mark[4], open_elements[-1], number))
+                open_tags[tag] += 1
     add(html[at:])
     closed()
     return found
@@ -156,45 +178,50 @@ def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list
     """Label each node True or False at the least total cost.
 
     A node with ``costs`` above zero pays that much for False, one below zero pays
-    its size for True; an edge (a, b, cost) charges for different labels. Flow is
-    sent from the first kind of node to the second along shortest paths that have
-    room; what such nodes can still reach at the end is True.
+    its size for True; an edge (a, b, cost) charges for different labels. Each node
+    of the first kind sends flow to the nearest ones of the second along paths that
+    have room. When it finds none any more, all that it reaches is True, and no later
+    path can lead through there; so every node is given up only once, and long pages
+    take time in proportion to their length.
     """
     room: list[dict[int, float]] = [{} for _ in costs]
     for a, b, cost in edges:
         room[a][b] = room[a].get(b, 0.0) + cost
         room[b][a] = room[b].get(a, 0.0) + cost
-    left = list(costs)
-    while True:
-        came: dict[int, int] = {i: i for i, c in enumerate(left) if c > 1e-9}
-        queue, end = deque(came), -1
-        while queue and end < 0:
-            node = queue.popleft()
-            for other, space in room[node].items():
-                if space > 1e-9 and other not in came:
-                    came[other] = node
-                    if left[other] < -1e-9:
-                        end = other
-                        break
-                    queue.append(other)
-        if end < 0:
-            return [i in came for i in range(len(costs))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(left[path[-1]], -left[end], *(room[a][b] for b, a in zip(path, path[1:])))
-        left[path[-1]] -= flow
-        left[end] += flow
-        for b, a in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
+    left, content = list(costs), [False] * len(costs)
+    for start in range(len(costs)):
+        while left[start] > 1e-9 and not content[start]:
+            came, queue, end = {start: start}, deque([start]), -1
+            while queue and end < 0:
+                node = queue.popleft()
+                for other, space in room[node].items():
+                    if space > 1e-9 and other not in came and not content[other]:
+                        came[other] = node
+                        if left[other] < -1e-9:
+                            end = other
+                            break
+                        queue.append(other)
+            if end < 0:
+                for node in came:
+                    content[node] = True
+                break
+            path = [end]
+            while path[-1] != start:
+                path.append(came[path[-1]])
+            flow = min(left[start], -left[end], *(room[a][b] for b, a in zip(path, path[1:])))
+            left[start] -= flow
+            left[end] += flow
+            for b, a in zip(path, path[1:]):
+                room[a][b] -= flow
+                room[b][a] += flow
+    return content
 
 
 def main_text(html: str | None) -> str:
     """The content blocks of a page, joined by single spaces; empty for a null or empty page."""
     blocks = blocks_of(html or "")
     costs = [b.odds + BASE_ODDS + LENGTH_ODDS * min(1.0, len(b.text) / 200)
-             + LINK_ODDS * min(1.0, b.linked / len(b.text)) for b in blocks]
+             + (ARTICLE_LINK_ODDS if b.odds >= ELEMENTS["article"] else LINK_ODDS) * min(1.0, b.linked / len(b.text)) for b in blocks]
     edges, before = [], {}
     for i, b in enumerate(blocks):
         if i:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -40,6 +41,22 @@ def test_open_head_and_empty_drawing_hide_no_text():
         assert html_text.main_text(f"<html>{head}<article><p>{text}</p></article>") == text, head
 
 
+def test_article_parts_that_look_like_something_else():
+    text = "It rained all night, and the wind took two old trees down by the church."
+    for part in ("<div class=share-price><p>Shares fell.</p></div>", "<section id=search-and-rescue><p>Shares fell.</p></section>",
+                 "<ul><li><a href=a>Shares</a></li> <li><a href=b>fell.</a></li></ul>"):
+        assert html_text.main_text(f"<article><p>{text}</p>{part}<p>{text}</p></article>") == f"{text} Shares fell. {text}", part
+    assert html_text.main_text(f"<article><p>{text}</p><div class=share-bar><p>Tell your friends.</p></div></article>") == text
+    assert html_text.main_text(f"<body><form action=/><div><p>{text * 3}</p></div></form></body>") == text * 3
+
+
+def test_long_and_broken_pages_take_linear_time():
+    start = time.process_time()
+    for part in ("<div><p>some short words</p></div>", "<p>" + "w " * 90 + "</p><p><a href=x>link</a></p>", "<p <b ", "<i a=\"b>", "<div></nav>x"):
+        html_text.main_text("<body>" + part * 40_000)
+    assert time.process_time() - start < 60  # hours, if it grew with the square
+
+
 def test_cut_is_minimal():
     rng = random.Random(7)
     for _ in range(200):
