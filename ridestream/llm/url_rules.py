@@ -79,7 +79,7 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """
     boundaries = _boundaries(rules)
     sites = boundaries.select("site").distinct()
-    keys = (urls.select("host", "path").where("path != ''").distinct()
+    keys = (urls.select("host", "path").where("host != ''").distinct()
             .select("host", "path", F.explode(_parents(F.col("host"))).alias("site")).join(sites, "site"))
     parts = keys.groupBy("site").agg(F.ceil(F.count("*") / PART_KEYS).cast("int").alias("parts"))
     key = F.col("path").cast("binary")
@@ -90,7 +90,9 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         "site", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "key",
         F.lit(0).alias("is_url"), F.struct("in_force").alias("state"), F.lit(None).cast("string").alias("host"),
         F.lit(None).cast("string").alias("path"))
-    swept = swept.withColumn("in_force", F.lit(None).cast(pushed.schema["state"].dataType)).unionAll(pushed)
+    # dealt by part too: the parts of a busy host would else stay where its join has put them all
+    swept = (swept.withColumn("in_force", F.lit(None).cast(pushed.schema["state"].dataType)).unionAll(pushed)
+             .repartition("site", "part"))
     # a state is a struct even where no rule is in force, so the last one is never skipped
     sweep = Window.partitionBy("site", "part").orderBy("key", "is_url").rowsBetween(Window.unboundedPreceding, 0)
     state = F.last("in_force", ignorenulls=True).over(sweep)["in_force"]

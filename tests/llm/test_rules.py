@@ -96,3 +96,15 @@ def test_packing_is_whole_and_free_of_conflicts(documents, capacity):
     plan["source"] = [source[i] for i in plan["doc_id"]]
     assert not plan[plan["source"].notna()].duplicated(["bin_id", "source"]).any()
     assert packing.pack_documents(documents(texts).where("false")).count() == 0
+
+
+def test_busy_hosts_are_swept_in_parts(spark, monkeypatch):
+    """One host has all URLs; a rule without a path fits its URLs without one too."""
+    monkeypatch.setattr(url_rules, "PART_KEYS", 50)
+    rules = spark.createDataFrame([("block", "net", ""), ("allow", "a.net", "/en/")], "verdict string, host string, path string")
+    urls = [f"http://a.net/{x}/{i}" for i in range(500) for x in ("en", "de")] + ["http://a.net", "net", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    judged = url_rules.judge(pages, rules)
+    assert "hashpartitioning(site" in (plan := judged._jdf.queryExecution().toString()) and re.search(r"hashpartitioning\(site#\d+, part#\d+", plan)
+    rule = {r.page_id: r.rule for r in judged.collect()}
+    assert [rule[i] for i in range(len(urls))] == ["a.net/en/", "net"] * 500 + ["net", None, None]
