@@ -45,11 +45,12 @@ def _key(digest: Column) -> Column:
 
 
 def _bucket(digest: Column) -> Column:
-    return F.pmod(F.xxhash64(digest, F.lit("bucket")), F.lit(BUCKETS)).cast("int")
+    # the label comes first: digests whose keys are equal must not share their bucket too
+    return F.pmod(F.xxhash64(F.lit("bucket"), digest), F.lit(BUCKETS)).cast("int")
 
 
 def _shard(digest: Column, shards: int) -> Column:
-    return F.pmod(F.xxhash64(digest, F.lit("shard")), F.lit(shards)).cast("int")
+    return F.pmod(F.xxhash64(F.lit("shard"), digest), F.lit(shards)).cast("int")
 
 
 def _slot(digest: Column, pilot: Column, slots: Column) -> Column:

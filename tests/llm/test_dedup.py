@@ -38,6 +38,9 @@ def test_hash_is_minimal_and_perfect():
             keys = rng.integers(-1 << 63, 1 << 63, n)
             _, slots = exact_dedup.place(keys, rng.integers(0, max(1, n // 4), n))
             assert sorted(slots) == list(range(n))
+        # equal keys of two digests, as happens among very many; their buckets differ
+        keys, buckets = np.array([5, 5, 7, 8, 9, 10]), np.array([0, 1, 0, 1, 2, 2])
+        assert sorted(exact_dedup.place(keys, buckets)[1]) == list(range(6))
 
 
 def test_kept_documents_have_all_columns_and_empty_tables_work(documents):
