@@ -91,15 +91,10 @@ def cell_window_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _emitted(ride_event_arrivals(spark, data_dir))
 
 
-def index_places(places: DataFrame, target: IndexTarget) -> DataFrame:
-    """Send places as search documents; returns one status row per bulk request."""
-    return send_documents(with_doc_ids(place_documents(places)), target)
-
-
 def _places_and_index(spark: SparkSession, counts: DataFrame, job: str, threshold: int) -> DataFrame:
     folder = run_dir(spark, job)
     places = overwrite_table(W.to_places(W.popular(counts, threshold)), f"{folder}/places")
-    overwrite_table(index_places(places, IndexTarget(folder=f"{folder}/index")), f"{folder}/index_status")
+    send_documents(with_doc_ids(place_documents(places)), IndexTarget(folder=f"{folder}/index"))
     return places
 
 

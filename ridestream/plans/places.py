@@ -21,14 +21,12 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_index_sink(spark: SparkSession, data_dir: str, target: IndexTarget | None = None) -> DataFrame:
     """Send popular place documents to the index in bulks of ten; returns doc_id and source per document.
 
-    Without a target the bulk request bodies are written to a folder below the
-    work root. Bulk statuses are written next to them; failed requests are
-    reported there, never dropped.
+    Without a target the bulk requests are written to a folder below the
+    work root. A request that cannot be delivered fails the job.
     """
     folder = run_dir(prepare(spark), "search_index_sink")
     docs = overwrite_table(with_doc_ids(search_documents(spark, data_dir)), f"{folder}/documents")
-    target = target or IndexTarget(folder=f"{folder}/bulk_requests")
-    overwrite_table(send_documents(docs, target), f"{folder}/bulk_status")
+    send_documents(docs, target or IndexTarget(folder=f"{folder}/bulk_requests"))
     return docs
 
 

@@ -5,27 +5,28 @@ Documents hold four strings: ``time`` (window end in epoch ms), ``location``
 hash of time, location and isStart, so sending a batch again overwrites the
 same documents instead of adding new ones.
 
-Sending runs on the executors: each partition is cut into bulk requests of at
-most ``BULK_ACTIONS`` index actions. A request that fails is sent again, up to
-``ATTEMPTS`` times in all, and yields one status row. Streams stop at a failed
-status, so their micro-batch runs again and no place is lost.
+``search_index`` is a Spark data source: ``docs.write.format("search_index")``
+cuts each partition into bulk requests of at most ``BULK_ACTIONS`` index actions
+and sends them from the executors. A request that fails is sent again, up to
+``ATTEMPTS`` times in all; then the write fails, and with it the micro-batch, which
+runs again. Without a search cluster, the requests go to a folder on any file system
+that Spark can write to.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
-import os
 import sys
 import time
 import urllib.request
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from ridestream.settings import BULK_ACTIONS, PLACES_DOC_TYPE, PLACES_INDEX
 
@@ -33,7 +34,7 @@ from ridestream.settings import BULK_ACTIONS, PLACES_DOC_TYPE, PLACES_INDEX
 # with each task, so executors need no copy of this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BULK_STATUS = "bulk_id string, actions int, ok boolean, error string"
+BULK_SCHEMA = "actions int, body string"
 ATTEMPTS = 3
 
 
@@ -84,66 +85,98 @@ def bulk_body(rows: list[tuple[str, str]], target: IndexTarget) -> str:
     return "\n".join(lines) + "\n"
 
 
-def _send(body: str, target: IndexTarget) -> str | None:
-    """Deliver one bulk body; return an error text, or None on success."""
+def _failure(body: str, target: IndexTarget) -> str | None:
+    """Send one bulk request; return an error text, or None on success."""
     try:
-        if target.url:
-            req = urllib.request.Request(target.url.rstrip("/") + "/_bulk", data=body.encode("utf-8"),
-                                         headers={"Content-Type": "application/x-ndjson"}, method="POST")
-            with urllib.request.urlopen(req, timeout=target.timeout_s) as resp:
-                reply = json.loads(resp.read() or b"{}")
-            failed = [item["_id"] for entry in reply.get("items", []) for item in entry.values() if item.get("error")]
-            return f"documents not indexed: {', '.join(failed)}" if failed or reply.get("errors") else None
-        name = hashlib.sha256(body.encode("utf-8")).hexdigest()
-        os.makedirs(target.folder, exist_ok=True)
-        with open(os.path.join(target.folder, f"{name}.ndjson"), "w", encoding="utf-8") as fh:
-            fh.write(body)
-        return None
-    except Exception as exc:
+        req = urllib.request.Request(target.url.rstrip("/") + "/_bulk", data=body.encode("utf-8"),
+                                     headers={"Content-Type": "application/x-ndjson"}, method="POST")
+        with urllib.request.urlopen(req, timeout=target.timeout_s) as resp:
+            reply = json.loads(resp.read() or b"{}")
+        failed = [item["_id"] for entry in reply.get("items", []) for item in entry.values() if item.get("error")]
+        return f"documents not indexed: {', '.join(failed)}" if failed or reply.get("errors") else None
+    except (OSError, ValueError) as exc:
         return f"{type(exc).__name__}: {exc}"
 
 
-def _bulks(target: IndexTarget):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending: list[tuple[str, str]] = []
-        statuses = []
-
-        def flush(rows):
-            body = bulk_body(rows, target)
-            err = _send(body, target)
-            for attempt in range(1, ATTEMPTS):
-                if err is None:
+def _chunks(rows: Iterator[tuple[str, str]], size: int) -> Iterator[list[tuple[str, str]]]:
+    pending: list[tuple[str, str]] = []
+    for row in rows:
+        pending.append(row)
+        if len(pending) == size:
+            yield pending
+            pending = []
+    if pending:
+        yield pending
+
+
+@dataclass
+class Sent(WriterCommitMessage):
+    """What a task has sent."""
+
+    requests: int
+    documents: int
+
+
+class SearchIndexWriter(DataSourceWriter):
+    """Sends documents (``doc_id``, ``source``) as bulk requests; a request that keeps failing fails its task."""
+
+    def __init__(self, target: IndexTarget):
+        self.target = target
+
+    def write(self, iterator) -> Sent:
+        requests = documents = 0
+        for rows in _chunks(((r.doc_id, r.source) for r in iterator), self.target.bulk_actions):
+            body = bulk_body(rows, self.target)
+            for attempt in range(1, ATTEMPTS + 1):
+                error = _failure(body, self.target)
+                if error is None:
                     break
+                if attempt == ATTEMPTS:
+                    raise RuntimeError(f"bulk request of {len(rows)} documents failed: {error}")
                 time.sleep(attempt)
-                err = _send(body, target)
-            statuses.append((hashlib.sha256(body.encode("utf-8")).hexdigest()[:16], len(rows), err is None, err))
-
-        for pdf in batches:
-            pending.extend(zip(pdf["doc_id"], pdf["source"]))
-            while len(pending) >= target.bulk_actions:
-                flush(pending[:target.bulk_actions])
-                pending = pending[target.bulk_actions:]
-        if pending:
-            flush(pending)
-        yield pd.DataFrame(statuses, columns=["bulk_id", "actions", "ok", "error"]).astype(
-            {"actions": "int32", "ok": "bool"})
-    return run
-
-
-def send_documents(docs_with_ids: DataFrame, target: IndexTarget) -> DataFrame:
-    """Send documents (``doc_id``, ``source``) to the index; one status row per bulk request.
-
-    Lazy: the requests go out when the returned frame is evaluated, once per
-    evaluation. Ids are deterministic, so a re-evaluation rewrites the same
-    documents.
-    """
-    if not (target.url or target.folder):
-        raise ValueError("an index target needs a url or a folder")
-    return docs_with_ids.select("doc_id", "source").mapInPandas(_bulks(target), BULK_STATUS)
+            requests, documents = requests + 1, documents + len(rows)
+        return Sent(requests, documents)
+
+    def commit(self, messages: list[Sent | None]) -> None:
+        """All requests have been accepted; the index needs no further step."""
+
+    def abort(self, messages: list[Sent | None]) -> None:
+        """What was sent stays: ids don't change, so the next attempt overwrites it."""
 
 
-def confirm_delivery(status: DataFrame) -> None:
-    """Raise if a stored bulk status reports a failure."""
-    failed = status.filter(~F.col("ok")).first()
-    if failed:
-        raise RuntimeError(f"bulk request {failed.bulk_id} failed: {failed.error}")
+class SearchIndexSource(DataSource):
+    """``df.write.format("search_index")`` with the fields of ``IndexTarget`` as options."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "search_index"
+
+    def schema(self) -> str:
+        return "doc_id string, source string"
+
+    def writer(self, schema, overwrite: bool) -> SearchIndexWriter:
+        options = {k.lower(): v for k, v in self.options.items()}
+        return SearchIndexWriter(IndexTarget(url=options["url"], index=options.get("index", PLACES_INDEX), doc_type=options.get("doc_type"),
+                                             bulk_actions=int(options.get("bulk_actions", BULK_ACTIONS)),
+                                             timeout_s=float(options.get("timeout_s", 30))))
+
+
+def bulk_requests(docs_with_ids: DataFrame, target: IndexTarget) -> DataFrame:
+    """The bulk requests for documents (``doc_id``, ``source``), one row each."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _chunks((row for pdf in batches for row in zip(pdf["doc_id"], pdf["source"])), target.bulk_actions):
+            yield pd.DataFrame({"actions": [len(rows)], "body": [bulk_body(rows, target)]}).astype({"actions": "int32"})
+
+    return docs_with_ids.select("doc_id", "source").mapInPandas(run, BULK_SCHEMA)
+
+
+def send_documents(docs_with_ids: DataFrame, target: IndexTarget) -> None:
+    """Send documents (``doc_id``, ``source``) to the index; raises if some could not be delivered."""
+    if target.url:
+        docs_with_ids.sparkSession.dataSource.register(SearchIndexSource)
+        options = {k: v for k, v in asdict(target).items() if v is not None and k != "folder"}
+        docs_with_ids.select("doc_id", "source").write.format("search_index").mode("append").options(**options).save()
+    elif target.folder:
+        bulk_requests(docs_with_ids, target).write.mode("append").parquet(target.folder)
+    else:
+        raise ValueError("an index target needs a url or a folder")

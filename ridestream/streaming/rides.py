@@ -10,8 +10,7 @@ from ridestream.operators import rides as R
 from ridestream.operators import windows as W
 from ridestream.session import prepare, run_dir
 from ridestream.settings import DEFAULT_WINDOWS, POPULAR_THRESHOLD, RIDE_FIELDS, Windows
-from ridestream.sinks.search_index import (BULK_STATUS, IndexTarget, confirm_delivery, place_documents,
-                                          send_documents, with_doc_ids)
+from ridestream.sinks.search_index import IndexTarget, place_documents, send_documents, with_doc_ids
 from ridestream.sinks.tables import KeyedTable, append_once, append_partition, read_appended
 from ridestream.sinks.topic import Topic, publish, ride_messages
 from ridestream.sources.ride_files import classify_ride_lines
@@ -188,16 +187,13 @@ def popular_places_stream(rides: DataFrame, places_table: str, index: IndexTarge
     """Emit each window once when the watermark passes its end; index the popular places.
 
     Places go to a table (one partition per micro-batch) and, as documents
-    with deterministic ids, to the search index in bulks; bulk statuses are
-    kept next to the places.
+    with deterministic ids, to the search index in bulks.
     """
     counts = watermarked_cell_counts(rides, windows)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         places = W.to_places(W.popular(batch, threshold)).persist()
         append_partition(places, places_table, BATCH, batch_id)
-        status = send_documents(with_doc_ids(place_documents(places)), index)
-        append_partition(status, f"{places_table}_index_status", BATCH, batch_id)
-        confirm_delivery(read_appended(batch.sparkSession, f"{places_table}_index_status/{BATCH}={batch_id}", BULK_STATUS, ""))
+        send_documents(with_doc_ids(place_documents(places)), index)
         places.unpersist()
     return start(counts, process, checkpoint, trigger, output_mode="append")

@@ -126,23 +126,22 @@ def test_search_document_shape(spark):
     assert doc == {"time": "1704067800000", "location": "40.749023,-73.98926", "isStart": "true", "cnt": "24"}
 
 
-def test_bulks_of_ten_and_stable_ids(spark, tmp_path):
-    from ridestream.sinks.search_index import IndexTarget, send_documents, with_doc_ids
+def test_bulks_of_ten_and_stable_ids(spark, tmp_path, monkeypatch):
+    from ridestream.sinks import search_index as S
     docs = spark.createDataFrame([(str(1704067800000 + i), "40.749023,-73.98926", "true", "24") for i in range(25)],
                                  "time string, location string, isStart string, cnt string").coalesce(1)
-    with_ids = with_doc_ids(docs)
-    target = IndexTarget(folder=str(tmp_path / "index"))
-    status = send_documents(with_ids, target).collect()
-    assert sorted(s.actions for s in status) == [5, 10, 10] and all(s.ok for s in status)
-    again = send_documents(with_ids, target).collect()
-    assert sorted(s.bulk_id for s in again) == sorted(s.bulk_id for s in status)
-    files = list((tmp_path / "index").iterdir())
-    assert len(files) == 3
-    ids = set()
-    for f in files:
-        lines = f.read_text().splitlines()
-        for action in lines[0::2]:
-            meta = json.loads(action)["index"]
-            assert meta["_index"] == "nyc-places"
-            ids.add(meta["_id"])
-    assert len(ids) == 25
+    with_ids = S.with_doc_ids(docs)
+    folder = f"file://{tmp_path}/index"
+    S.send_documents(with_ids, S.IndexTarget(folder=folder))
+    S.send_documents(with_ids, S.IndexTarget(folder=folder))
+    requests = spark.read.parquet(folder).collect()
+    assert sorted(r.actions for r in requests) == [5, 5, 10, 10, 10, 10]
+    metas = [json.loads(line)["index"] for r in requests for line in r.body.splitlines()[0::2]]
+    assert {m["_index"] for m in metas} == {"nyc-places"} and len(metas) == 50 and len({m["_id"] for m in metas}) == 25
+
+    sent = []  # what would go to a search cluster, which fails once
+    monkeypatch.setattr(S.time, "sleep", lambda _: None)
+    monkeypatch.setattr(S, "_failure", lambda body, _: None if sent.append(body) or len(sent) > 1 else "busy")
+    told = S.SearchIndexWriter(S.IndexTarget(url="http://index")).write(iter(with_ids.collect()))
+    assert (told.requests, told.documents) == (3, 25)
+    assert sorted(sent[1:]) == sorted({r.body for r in requests}) and sent[0] == sent[1]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridestream.plans.rides import popular_places
 from ridestream.plans.topic import ride_topic_ingest
-from ridestream.sinks.search_index import IndexTarget, confirm_delivery, place_documents, send_documents
+from ridestream.sinks.search_index import IndexTarget, place_documents, send_documents
 from ridestream.streaming import arrivals, overdue, rides, words
 
 # Each stream, its table, and the order in which that table's rows arrive, in steps that a stop never splits.
@@ -57,9 +57,8 @@ def test_correction_completes_the_index_that_the_stream_has_filled(spark, medium
     assert arrivals.places_index_correction(spark, medium, threshold=5, folder=folder).isEmpty()
 
 
-def test_failed_delivery_is_reported(spark, tmp_path):
-    taken = tmp_path / "taken"
-    taken.write_text("a file where the index folder should be")
+def test_failed_delivery_fails_the_write(spark, monkeypatch):
+    """Nothing listens at the address."""
     docs = spark.createDataFrame([("1", "{}")], "doc_id string, source string")
-    with pytest.raises(RuntimeError, match="failed"):
-        confirm_delivery(send_documents(docs, IndexTarget(folder=str(taken))))
+    with pytest.raises(Exception, match="bulk request of 1 documents failed"):
+        send_documents(docs, IndexTarget(url="http://127.0.0.1:9"))
