@@ -86,6 +86,18 @@ def read_appended(spark: SparkSession, path: str, schema, partition: str = "batc
     return df.drop(partition) if partition and partition in df.columns else df
 
 
+def read_latest(spark: SparkSession, path: str, key: Sequence[str], schema: str, partition: str = "batch_id") -> DataFrame:
+    """The newest row of each key in a table to which each micro-batch appends its changed rows.
+
+    Writing follows what has changed, not the size of the table. A replayed
+    micro-batch replaces its own partition, so it changes nothing.
+    """
+    changes = read_appended(spark, path, f"{schema}, {partition} bigint", partition="")
+    values = [c for c in changes.columns if c not in (*key, partition)]
+    newest = F.max_by(F.struct(*values), partition).alias("newest")
+    return changes.groupBy(*key).agg(newest).select(*key, *(F.col(f"newest.{c}").alias(c) for c in values))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

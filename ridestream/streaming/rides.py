@@ -11,7 +11,7 @@ from ridestream.operators import windows as W
 from ridestream.session import prepare, run_dir
 from ridestream.settings import DEFAULT_WINDOWS, POPULAR_THRESHOLD, RIDE_FIELDS, Windows
 from ridestream.sinks.search_index import IndexTarget, place_documents, send_documents, with_doc_ids
-from ridestream.sinks.tables import KeyedTable, append_once, append_partition, read_appended
+from ridestream.sinks.tables import append_once, append_partition, read_appended, read_latest
 from ridestream.sinks.topic import Topic, publish, ride_messages
 from ridestream.sources.ride_files import classify_ride_lines
 from ridestream.sources.tables import read_table_stream
@@ -145,28 +145,27 @@ PLACE_KEY = ["lon", "lat", "window_end_ms", "is_start"]
 PLACE_SCHEMA = "lon float, lat float, window_end_ms bigint, is_start boolean, cnt bigint"
 
 
-def place_counts_update_stream(rides: DataFrame, places: KeyedTable, checkpoint: str,
+def place_counts_update_stream(rides: DataFrame, places_table: str, checkpoint: str,
                                threshold: int = POPULAR_THRESHOLD, windows: Windows = DEFAULT_WINDOWS,
                                trigger: dict | None = None):
-    """Window counts in update mode, merged into a places table by key; lateness is ignored.
+    """Window counts in update mode, kept in a places table by key; lateness is ignored.
 
-    Every trigger emits the windows whose count changed; those at the
-    threshold replace their older row in the table.
+    Every trigger appends the popular places whose count has changed;
+    ``read_latest`` gives the current ones.
     """
     counts = W.count_cell_windows(R.cell_events(rides), windows)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        places.merge(W.to_places(W.popular(batch, threshold)), f"batch-{batch_id}")
+        append_partition(W.to_places(W.popular(batch, threshold)), places_table, BATCH, batch_id)
     return start(counts, process, checkpoint, trigger, output_mode="update")
 
 
 def popular_places_table_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Popular places kept current in a table by merging each trigger's places by key."""
+    """Popular places kept current in a table, where each trigger's places replace those of equal key."""
     folder = run_dir(prepare(spark), "popular_places_table_merge", folder)
-    places = KeyedTable(spark, f"{folder}/places", PLACE_KEY, PLACE_SCHEMA)
     rides = read_table_stream(spark, data_dir, "ride_events")
-    place_counts_update_stream(rides, places, f"{folder}/checkpoint").awaitTermination()
-    return places.read()
+    place_counts_update_stream(rides, f"{folder}/places", f"{folder}/checkpoint").awaitTermination()
+    return read_latest(spark, f"{folder}/places", PLACE_KEY, PLACE_SCHEMA)
 
 
 def watermarked_cell_counts(rides: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridestream.operators import words as Wd
 from ridestream.session import prepare, run_dir
-from ridestream.sinks.tables import KeyedTable, append_partition, read_appended
+from ridestream.sinks.tables import append_partition, read_appended, read_latest
 from ridestream.sources.tables import read_table_stream
 from ridestream.streaming.runner import run_to_end, start
 from ridestream.streaming.totals import add_sums, carry_totals
@@ -24,24 +24,22 @@ def text_stream_scan(spark: SparkSession, data_dir: str, folder: str | None = No
     return read_appended(spark, f"{folder}/lines", "line_id bigint, arrival_time timestamp, value string")
 
 
-def running_totals_stream(lines: DataFrame, totals: KeyedTable, checkpoint: str, trigger: dict | None = None):
-    """Keep a total per word with no expiry; each trigger upserts the changed totals by word.
+def running_totals_stream(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
+    """Keep a total per word with no expiry; each trigger appends the new totals of changed words to ``table``.
 
-    The counts live in the stream's state store (update mode emits only words
-    seen in the trigger); the table receives each trigger once, keyed by its
-    id, so a replayed trigger changes nothing.
+    The counts live in the stream's state store; update mode emits only words
+    seen in the trigger. ``read_latest`` gives the current totals.
     """
     counts = Wd.word_totals(lines)
-    return start(counts, lambda df, bid: totals.merge(df, f"batch-{bid}"), checkpoint, trigger, output_mode="update")
+    return start(counts, lambda df, bid: append_partition(df, table, BATCH, bid), checkpoint, trigger, output_mode="update")
 
 
 def running_word_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Running word count over the text stream, upserted into a totals table; returns the table."""
+    """Running word count over the text stream, kept in a totals table; returns the current totals."""
     folder = run_dir(prepare(spark), "running_word_count", folder)
-    totals = KeyedTable(spark, f"{folder}/totals", ["word"], TOTALS_SCHEMA)
     lines = read_table_stream(spark, data_dir, "text_lines")
-    running_totals_stream(lines, totals, f"{folder}/checkpoint").awaitTermination()
-    return totals.read()
+    running_totals_stream(lines, f"{folder}/totals", f"{folder}/checkpoint").awaitTermination()
+    return read_latest(spark, f"{folder}/totals", ["word"], TOTALS_SCHEMA)
 
 
 def result_table_sink(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridestream.plans import rides as PR
 from ridestream.plans import text as PT
 from ridestream.schemas import RIDE
-from ridestream.sinks.tables import KeyedTable, read_appended
+from ridestream.sinks.tables import read_appended, read_latest
 from ridestream.streaming import rides as SR
 from ridestream.streaming import words as SW
 from ridestream.streaming.runner import run_to_end
@@ -68,8 +68,7 @@ def test_per_record_counts_across_batches_and_restart(spark, tmp_path):
 
 
 def test_update_mode_totals_survive_restart(spark, tmp_path):
-    src = str(tmp_path / "in")
-    totals = KeyedTable(spark, str(tmp_path / "totals"), ["word"], SW.TOTALS_SCHEMA)
+    src, totals = str(tmp_path / "in"), str(tmp_path / "totals")
     schema = "line_id bigint, value string"
 
     def run():
@@ -81,7 +80,7 @@ def test_update_mode_totals_survive_restart(spark, tmp_path):
     spark.createDataFrame([(2, "to")], schema).coalesce(1).write.parquet(f"{src}/part=0001")
     run()
     run()
-    assert sorted(map(tuple, totals.read().collect())) == [("be", 1), ("to", 3)]
+    assert sorted(map(tuple, read_latest(spark, totals, ["word"], SW.TOTALS_SCHEMA).collect())) == [("be", 1), ("to", 3)]
 
 
 def _ride(cell_lon, minute, second=0.0, ride_id=1, inside=True):
