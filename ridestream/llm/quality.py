@@ -23,8 +23,8 @@ MIN_KEPT_PERCENT = 50
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 # A line ends well with closing punctuation, possibly inside quotes or brackets and before white space.
-LINE_END = r"[.!?:;…。！？]"
-CLOSING = "'\")]»”’"
+LINE_END = r"[.!?:;…。．！？：；｡।॥؟؛۔։።፧។៕။།]"
+CLOSING = "'\")]»”’」』】》）"
 BLANK = " \t\n\x0b\x0c\r\x85\u2028\u2029"
 # Menus and breadcrumbs part their items by these characters.
 NAVIGATION = r"[|»›•·>]"

@@ -53,6 +53,12 @@ def _verdict(url, rules):
     return (host, path, *(max(fits)[2:] if fits else (None, "allow")))
 
 
+def test_sentences_end_in_any_script(documents):
+    ends = ["नदी रात में बढ़ गई।", "هل ارتفع النهر في الليل؟", "دریا رات کو چڑھ گیا۔", "ወንዙ በሌሊት ጨመረ።", "「川は夜に増水した。」", "Река поднялась ночью."]
+    texts = ["\n".join(f"{i} {n} {end}" for n, i in enumerate("abcdefgh")) for end in ends] + ["\n".join(f"{i} नदी रात में" for i in range(9))]
+    assert [r.kept for r in sorted(quality.judge(documents(texts)).collect(), key=lambda r: r.doc_id)] == [True] * len(ends) + [False]
+
+
 def test_url_rules_match_a_scan_of_all_rules(spark, monkeypatch):
     """Nested rules on nested hosts; few keys are swept together, so hosts are split."""
     monkeypatch.setattr(url_rules, "PART_KEYS", 7)
