@@ -23,15 +23,3 @@ def window_end_ms(ms: str | Column, i: int, windows: Windows = DEFAULT_WINDOWS)
     """End of the i-th window (i = 1 .. size/slide) that holds an event at ``ms``."""
     ms = F.col(ms) if isinstance(ms, str) else ms
     return (F.floor(ms / F.lit(windows.slide_ms)) + F.lit(i)) * F.lit(windows.slide_ms)
-
-
-def late_window_count(ms: str | Column, watermark_ms: str | Column,
-                      windows: Windows = DEFAULT_WINDOWS) -> Column:
-    """How many of the event's windows end at or before the watermark (0 when it is null)."""
-    wm = F.col(watermark_ms) if isinstance(watermark_ms, str) else watermark_ms
-    parts = [F.when(window_end_ms(ms, i, windows) <= wm, 1).otherwise(0)
-             for i in range(1, windows.per_event + 1)]
-    total = parts[0]
-    for p in parts[1:]:
-        total = total + p
-    return F.when(wm.isNull(), F.lit(0)).otherwise(total).cast("int")

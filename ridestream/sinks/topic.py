@@ -66,16 +66,3 @@ def publish(messages: DataFrame, topic: Topic, batch: int | None = None) -> None
          .option("topic", topic.name).save())
         return
     append_once(_as_records(messages, topic, batch), topic.folder, "batch", uuid.uuid4().hex if batch is None else batch)
-
-
-def publish_stream(rides: DataFrame, topic: Topic, checkpoint: str, trigger: dict | None = None):
-    """Start a stream that publishes every ride row to the topic; returns the query."""
-    messages = ride_messages(rides)
-    if topic.bootstrap_servers:
-        writer = (messages.writeStream.format("kafka")
-                  .option("kafka.bootstrap.servers", topic.bootstrap_servers)
-                  .option("topic", topic.name))
-    else:
-        writer = messages.writeStream.foreachBatch(lambda df, batch_id: publish(df, topic, batch_id))
-    writer = writer.option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestream.functions.codec import parse_ride_csv
-from ridestream.settings import RIDE_FIELDS
 
 
 def percent_decoded(text):
@@ -44,26 +43,6 @@ def read_ride_file_lines(spark: SparkSession, folder: str, glob: str = "*.csv*")
     return _lines_of_files(files, folder)
 
 
-def read_ride_file_lines_stream(spark: SparkSession, folder: str, glob: str = "*.csv*",
-                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of the lines of ride files as they land below ``folder``; each file is read once."""
-    reader = (spark.readStream.option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", glob))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _lines_of_files(reader.text(folder, wholetext=True), folder)
-
-
 def classify_ride_lines(lines: DataFrame) -> DataFrame:
     """Add ``status``, ``reason`` and the nine typed ride fields to each line."""
     return parse_ride_csv(lines, "value")
-
-
-def valid_rides(classified: DataFrame) -> DataFrame:
-    """Valid lines as typed rides with their path and line number."""
-    return classified.filter(F.col("status") == "valid").select("path", "line_no", *RIDE_FIELDS)
-
-
-def rejected_lines(classified: DataFrame) -> DataFrame:
-    """Invalid lines exactly as stored, with the first failed check."""
-    return classified.filter(F.col("status") == "invalid").select("path", "line_no", "value", "reason")
