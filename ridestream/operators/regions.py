@@ -1,67 +1,61 @@
 """Connected regions of popular cells on the grid.
 
-Two popular cells of the same window and event kind are linked when they
-share an edge. Regions are found by min-label propagation: every cell starts
-with its own id as label and repeatedly takes the smallest label among itself
-and its linked neighbours, until no label changes. Each round is one join and
-one aggregate over the popular cells only; the number of rounds is the
-largest region's diameter. Each round is written with a reliable checkpoint
-to the shared checkpoint folder, which cuts the lineage and lets a lost
-executor's work be read back instead of recomputed.
+Two popular cells of the same window and event kind are linked when they share an
+edge. All cells of one window and kind are labelled together: they are distinct
+cells of one grid, so a group never has more rows than the grid has cells (81,920
+by default), whatever the number of rides. Windows spread over the cluster, and
+one shuffle of the popular cells is all that moves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ridestream.settings import DEFAULT_GRID, Grid
 
-def grid_links(cells: DataFrame, group_cols: Sequence[str], grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """Links (src, dst) in both directions between edge-sharing cells of the same group."""
-    g = list(group_cols)
-    nodes = cells.select(*g, "cell_id")
-    x = F.pmod(F.col("cell_id"), F.lit(grid.nx))
-    y = F.floor(F.col("cell_id") / F.lit(grid.nx))
-    east = nodes.filter(x < grid.nx - 1).select(*g, F.col("cell_id").alias("src"),
-                                               (F.col("cell_id") + 1).alias("dst"))
-    south = nodes.filter(y < grid.ny - 1).select(*g, F.col("cell_id").alias("src"),
-                                                (F.col("cell_id") + grid.nx).alias("dst"))
-    targets = nodes.withColumnRenamed("cell_id", "dst")
-    one_way = east.unionByName(south).join(targets, [*g, "dst"], "left_semi")
-    return one_way.unionByName(one_way.select(*g, F.col("dst").alias("src"), F.col("src").alias("dst")))
+REGION_SCHEMA = ("cell_id int, window_end_ms bigint, is_start boolean, cnt bigint, "
+                 "region_id int, region_cells int, region_cnt bigint")
+
+
+def connected(cells: np.ndarray, nx: int) -> np.ndarray:
+    """For each of the distinct, ascending ``cells``, the index of the smallest one in its region.
 
+    Linked cells take the smaller label of the two, and labels then point to the
+    end of their chain, so that a long region settles in few steps.
+    """
+    def linked(step: int, has_neighbour: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(cells, cells + step), len(cells) - 1)
+        found = np.flatnonzero(has_neighbour & (cells[at] == cells + step))
+        return found, at[found]
 
-def region_labels(cells: DataFrame, group_cols: Sequence[str], grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """``group_cols``, ``cell_id`` and ``region_id``: the smallest cell id connected to the cell."""
-    g = list(group_cols)
-    links = grid_links(cells, g, grid).checkpoint()
-    labels = cells.select(*g, "cell_id", F.col("cell_id").alias("region_id")).checkpoint()
-    rounds = 0
-    while True:
-        offered = (links.join(labels.withColumnRenamed("cell_id", "src"), [*g, "src"])
-                   .select(*g, F.col("dst").alias("cell_id"), F.col("region_id").alias("offer")))
-        best = offered.groupBy(*g, "cell_id").agg(F.min("offer").alias("offer"))
-        updated = (labels.join(best, [*g, "cell_id"], "left")
-                   .select(*g, "cell_id", F.least("region_id", F.coalesce("offer", "region_id")).alias("region_id"),
-                           (F.col("offer") < F.col("region_id")).alias("_changed")))
-        rounds += 1
-        updated = updated.checkpoint()
-        settled = updated.filter(F.col("_changed")).isEmpty()
-        labels = updated.drop("_changed")
-        if settled:
-            return labels
+    everywhere = np.ones(len(cells), bool)
+    a, b = (np.concatenate(ends) for ends in zip(linked(1, cells % nx < nx - 1), linked(nx, everywhere)))
+    label = np.arange(len(cells))
+    while (label[a] != label[b]).any():
+        least = np.minimum(label[a], label[b])
+        np.minimum.at(label, label[a], least)
+        np.minimum.at(label, label[b], least)
+        while (label[label] != label).any():
+            label = label[label]
+    return label
 
 
 def hotspot_regions(popular_cells: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """Each popular cell with its region id, the region's cell count and its summed count."""
-    g = ["window_end_ms", "is_start"]
-    popular_cells = popular_cells.checkpoint()
-    labels = region_labels(popular_cells, g, grid)
-    with_region = popular_cells.join(labels, [*g, "cell_id"])
-    sizes = (with_region.groupBy(*g, "region_id")
-             .agg(F.count(F.lit(1)).cast("int").alias("region_cells"), F.sum("cnt").alias("region_cnt")))
-    return (with_region.join(sizes, [*g, "region_id"])
-            .select("cell_id", "window_end_ms", "is_start", "cnt", "region_id", "region_cells", "region_cnt"))
+    """Each popular cell with its region id, the region's cell count and its summed count.
+
+    ``popular_cells`` has one row per cell_id, window_end_ms and is_start. The
+    region id is the smallest cell id in the region.
+    """
+    nx = grid.nx
+
+    def labelled(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values("cell_id", ignore_index=True)
+        ids = cells["cell_id"].to_numpy()
+        cells["region_id"] = ids[connected(ids, nx)]
+        counts = cells.groupby("region_id")["cnt"]
+        return cells.assign(region_cells=counts.transform("size"), region_cnt=counts.transform("sum"))
+
+    return (popular_cells.select("cell_id", "window_end_ms", "is_start", "cnt")
+            .groupBy("window_end_ms", "is_start").applyInPandas(labelled, REGION_SCHEMA))

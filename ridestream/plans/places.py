@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridestream.operators import regions as G
 from ridestream.operators import windows as W
 from ridestream.plans.rides import POPULAR_PLACES_SQL, cell_window_count, popular_places
-from ridestream.session import prepare, run_dir, work_root
+from ridestream.session import prepare, run_dir
 from ridestream.settings import POPULAR_THRESHOLD
 from ridestream.sinks.search_index import IndexTarget, place_documents, send_documents, with_doc_ids
 from ridestream.sinks.tables import overwrite_table
@@ -37,9 +37,7 @@ def popular_place_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotspot_regions(spark: SparkSession, data_dir: str, threshold: int = POPULAR_THRESHOLD) -> DataFrame:
     """Popular cells grouped into connected regions per window and event kind."""
-    work_root(prepare(spark))
-    popular_cells = W.popular(cell_window_count(spark, data_dir), threshold)
-    return G.hotspot_regions(popular_cells)
+    return G.hotspot_regions(W.popular(cell_window_count(spark, data_dir), threshold))
 
 
 POPULAR_PLACE_EPISODES_SQL = f"""
