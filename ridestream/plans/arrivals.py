@@ -18,12 +18,13 @@ from ridestream.functions import geo
 from ridestream.operators import lateness as L
 from ridestream.operators import rides as R
 from ridestream.operators import windows as W
-from ridestream.plans.files import cleanse, quarantine, staged_lines, RIDE_FILES
+from ridestream.plans.files import quarantine, RIDE_FILES
 from ridestream.plans.topic import ingest, landed_topic
 from ridestream.session import prepare, run_dir
 from ridestream.settings import DEFAULT_WINDOWS, POPULAR_THRESHOLD, Windows
 from ridestream.sinks.search_index import IndexTarget, place_documents, send_documents, with_doc_ids
 from ridestream.sinks.tables import overwrite_table
+from ridestream.sources.ride_files import classify_ride_lines, lines_with_status
 from ridestream.sources.tables import read_table
 
 # Path prefix length used as the coarse, order-preserving bucket of file groups.
@@ -117,10 +118,9 @@ def popular_places_stream_from_files(spark: SparkSession, data_dir: str,
                                      threshold: int = POPULAR_THRESHOLD) -> DataFrame:
     """Popular places from ride files landing one by one in path order, with a 60 s watermark."""
     folder = run_dir(prepare(spark), "popular_places_stream_from_files")
-    staged = staged_lines(read_table(spark, data_dir, RIDE_FILES), folder)
-    quarantine(staged, folder)
-    valid = staged.filter(F.col("status") == "valid")
-    rows = _prepared(valid)
+    classified = classify_ride_lines(read_table(spark, data_dir, RIDE_FILES))
+    quarantine(classified, folder)
+    rows = _prepared(lines_with_status(classified, "valid"))
     coarse = F.substring("path", 1, PATH_BUCKET_CHARS)
     with_wm = L.with_watermark(rows, "path", coarse)
     return _places_and_index(spark, _emitted(with_wm), "popular_places_stream_from_files", threshold)

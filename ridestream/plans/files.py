@@ -1,14 +1,12 @@
 """Batch jobs over landed ride file lines (table ``ride_files``) and the cleansing job.
 
-Lines are parsed once and the classified result is written to a staging
-table partitioned by status; valid rides, rejects and counts are then read
-from it with partition pruning, so no line is parsed twice.
+A job writes its results alone: rejected lines to the quarantine table, kept rides
+to the tables and topics that it fills. Each of these reads and parses the lines
+anew, which costs less than a parsed copy of all input.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,54 +17,42 @@ from ridestream.session import prepare, run_dir
 from ridestream.settings import POPULAR_THRESHOLD, RIDE_FIELDS
 from ridestream.sinks.tables import overwrite_table
 from ridestream.sinks.topic import Topic, publish, ride_messages
-from ridestream.sources.ride_files import classify_ride_lines, percent_decoded, read_ride_file_lines
+from ridestream.sources.ride_files import classify_ride_lines, lines_with_status, percent_decoded, read_ride_file_lines
 from ridestream.sources.tables import read_table
 
 RIDE_FILES = "ride_files"
 
 
-def staged_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Classify every line once, write it below ``folder`` by status and return the table."""
-    classified = classify_ride_lines(lines)
-    path = f"{folder}/classified-{uuid.uuid4().hex}"
-    classified.write.mode("errorifexists").partitionBy("status").parquet(path)
-    return lines.sparkSession.read.parquet(path)
-
-
-def _stage(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str]:
-    folder = run_dir(prepare(spark), job)
-    return staged_lines(read_table(spark, data_dir, RIDE_FILES), folder), folder
-
-
-def _valid(staged: DataFrame) -> DataFrame:
-    return staged.filter(F.col("status") == "valid").select("path", "line_no", *RIDE_FIELDS)
+def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify_ride_lines(read_table(prepare(spark), data_dir, RIDE_FILES))
 
 
-def _rejects(staged: DataFrame) -> DataFrame:
-    return staged.filter(F.col("status") == "invalid").select("path", "line_no", "value", "reason")
+def _valid(classified: DataFrame) -> DataFrame:
+    return lines_with_status(classified, "valid").select("path", "line_no", *RIDE_FIELDS)
 
 
-def quarantine(staged: DataFrame, folder: str) -> DataFrame:
+def quarantine(classified: DataFrame, folder: str) -> DataFrame:
     """Write invalid lines, as stored, to the quarantine table below ``folder``."""
-    return overwrite_table(_rejects(staged), f"{folder}/quarantine")
+    rejects = lines_with_status(classified, "invalid").select("path", "line_no", "value", "reason")
+    return overwrite_table(rejects, f"{folder}/quarantine")
 
 
 def ride_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines of the ride files as typed rides; invalid lines go to quarantine."""
-    staged, folder = _stage(spark, data_dir, "ride_file_scan")
-    quarantine(staged, folder)
-    return _valid(staged)
+    classified, folder = _classified(spark, data_dir), run_dir(spark, "ride_file_scan")
+    quarantine(classified, folder)
+    return _valid(classified)
 
 
 def ride_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of invalid ride file lines with their location, text and first failed check."""
-    staged, folder = _stage(spark, data_dir, "ride_file_rejects")
-    return quarantine(staged, folder)
+    classified, folder = _classified(spark, data_dir), run_dir(spark, "ride_file_rejects")
+    return quarantine(classified, folder)
 
 
 def ride_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ride file: lines, skipped, valid, invalid and kept (valid and in the box)."""
-    classified = classify_ride_lines(read_table(prepare(spark), data_dir, RIDE_FILES))
+    classified = _classified(spark, data_dir)
     status = F.col("status")
     kept = (status == "valid") & geo.both_in_box()
     return classified.groupBy("path").agg(
@@ -78,31 +64,27 @@ def ride_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cleanse(staged: DataFrame) -> DataFrame:
+def cleanse(classified: DataFrame) -> DataFrame:
     """Valid rides with both endpoints in the box, with path and line number."""
-    return R.geofence(_valid(staged))
+    return R.geofence(_valid(classified))
 
 
-def ride_cleansing(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
-    """Cleanse ride file lines and publish the kept rides to the cleansed rides topic.
+def publish_cleansed(lines: DataFrame, folder: str, topic: Topic | None = None) -> DataFrame:
+    """Cleanse ``lines`` (path, line_no, value) and publish the kept rides, each as one keyless JSON message.
 
-    Returns the kept rows; each is also one keyless JSON message on the topic.
+    The kept rides are also a table below ``folder``, which is returned. A rerun
+    replaces the tables below ``folder`` and publishes the rides again.
     """
-    staged, folder = _stage(spark, data_dir, "ride_cleansing")
-    quarantine(staged, folder)
-    kept = overwrite_table(cleanse(staged), f"{folder}/kept")
+    classified = classify_ride_lines(lines)
+    quarantine(classified, folder)
+    kept = overwrite_table(cleanse(classified), f"{folder}/kept")
     publish(ride_messages(kept), topic or Topic(folder=f"{folder}/topic"))
     return kept
 
 
-def ride_cleansing_from_files(spark: SparkSession, input_folder: str, output_folder: str,
-                              topic: Topic | None = None) -> DataFrame:
-    """The cleansing job over real headerless CSV files (gzip or plain) below ``input_folder``."""
-    staged = staged_lines(read_ride_file_lines(prepare(spark), input_folder), output_folder)
-    quarantine(staged, output_folder)
-    kept = overwrite_table(cleanse(staged), f"{output_folder}/kept")
-    publish(ride_messages(kept), topic or Topic(folder=f"{output_folder}/topic"))
-    return kept
+def ride_cleansing(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
+    """Cleanse the landed ride file lines and publish the kept rides to the cleansed rides topic; returns the kept rows."""
+    return publish_cleansed(read_table(prepare(spark), data_dir, RIDE_FILES), run_dir(spark, "ride_cleansing"), topic)
 
 
 def ride_file_gzip_scan(spark: SparkSession, folder: str, glob: str = "*.gz") -> DataFrame:
@@ -110,32 +92,32 @@ def ride_file_gzip_scan(spark: SparkSession, folder: str, glob: str = "*.gz") ->
 
     Files written by Spark with one folder per original path (``path=<path>``)
     are reported under that original path; other files under their path below
-    ``folder``. Invalid lines go to a quarantine table next to the staged lines.
+    ``folder``. Invalid lines go to a quarantine table below the work root.
     """
     out = run_dir(prepare(spark), "ride_file_gzip_scan")
     lines = read_ride_file_lines(spark, folder, glob)
     original = F.regexp_extract("path", r"(?:^|/)path=([^/]+)/", 1)
     lines = lines.withColumn("path", F.when(original != "", percent_decoded(original)).otherwise(F.col("path")))
-    staged = staged_lines(lines, out)
-    quarantine(staged, out)
-    return _valid(staged)
+    classified = classify_ride_lines(lines)
+    quarantine(classified, out)
+    return _valid(classified)
 
 
 def ride_cleansing_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Cleanse ride file lines into a rides table; a rerun replaces the table's content."""
-    staged, folder = _stage(spark, data_dir, "ride_cleansing_table")
-    quarantine(staged, folder)
+    classified, folder = _classified(spark, data_dir), run_dir(spark, "ride_cleansing_table")
+    quarantine(classified, folder)
     target = table or f"{folder}/rides"
-    return overwrite_table(cleanse(staged).select(*RIDE_FIELDS), target)
+    return overwrite_table(cleanse(classified).select(*RIDE_FIELDS), target)
 
 
 def popular_places_from_files(spark: SparkSession, data_dir: str, threshold: int = POPULAR_THRESHOLD) -> DataFrame:
     """Cleanse ride files, hand the kept rides over the topic, and find popular places in them."""
     from ridestream.plans.topic import ingest
-    staged, folder = _stage(spark, data_dir, "popular_places_from_files")
-    quarantine(staged, folder)
+    classified, folder = _classified(spark, data_dir), run_dir(spark, "popular_places_from_files")
+    quarantine(classified, folder)
     topic = Topic(folder=f"{folder}/topic")
-    publish(ride_messages(cleanse(staged)), topic)
+    publish(ride_messages(cleanse(classified)), topic)
     rides = ingest(spark, topic, f"{folder}/places_job").rides(spark)
     counts = W.count_cell_windows(R.cell_events(rides))
     return W.to_places(W.popular(counts, threshold))

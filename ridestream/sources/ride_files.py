@@ -46,3 +46,14 @@ def read_ride_file_lines(spark: SparkSession, folder: str, glob: str = "*.csv*")
 def classify_ride_lines(lines: DataFrame) -> DataFrame:
     """Add ``status``, ``reason`` and the nine typed ride fields to each line."""
     return parse_ride_csv(lines, "value")
+
+
+def lines_with_status(classified: DataFrame, status: str) -> DataFrame:
+    """The classified lines that have ``status``, for jobs that read the lines straight from their source.
+
+    Catalyst moves a plain filter below the parser's projections and repeats the
+    parser in it, which takes four times as long. It moves nothing past a row
+    number, so here each line is parsed once and then tested, and so are filters on the result.
+    """
+    return (classified.withColumn("_row", F.monotonically_increasing_id())
+            .where((F.col("_row") >= 0) & (F.col("status") == status)).drop("_row"))

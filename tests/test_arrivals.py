@@ -134,9 +134,9 @@ def test_chained_file_streams_emit_replay_counts(spark, medium, tmp_path):
     from pyspark.sql import functions as F
 
     from ridestream.operators import lateness as L
-    from ridestream.plans import files as PF
     from ridestream.sinks.tables import read_appended
     from ridestream.sinks.topic import Topic
+    from ridestream.sources.ride_files import classify_ride_lines, lines_with_status
     from ridestream.sources.tables import read_table, read_table_stream
     from ridestream.sources.topic import read_topic_stream
     from ridestream.streaming import arrivals as SA
@@ -149,8 +149,7 @@ def test_chained_file_streams_emit_replay_counts(spark, medium, tmp_path):
     SA.finish_arrivals(spark, tables)
     got = sorted(map(tuple, read_appended(spark, tables.table("emitted"), SA.COUNT_SCHEMA).collect()))
 
-    staged = PF.staged_lines(read_table(spark, medium, "ride_files"), str(tmp_path / "staged"))
-    rows = A._prepared(staged.filter(F.col("status") == "valid"))
+    rows = A._prepared(lines_with_status(classify_ride_lines(read_table(spark, medium, "ride_files")), "valid"))
     want = sorted(map(tuple, A._emitted(L.with_watermark(rows, "path", F.substring("path", 1, 40))).collect()))
     assert len(want) > 0 and got == want
 
