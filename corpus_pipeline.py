@@ -9,6 +9,7 @@ documents table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridestream.llm import exact_dedup, near_dedup, packing, quality, toxicity
 from ridestream.session import run_dir
@@ -16,8 +17,15 @@ from ridestream.sources.tables import read_table
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject; texts stay whole."""
-    return quality.judge(docs).where("kept").select(*docs.columns)
+    """Remove lines that the quality rules reject, and documents that lose too much or fail as a whole.
+
+    ``n_chars`` follows the cleaned text; all other columns stay as they are, also
+    those that share a name with a result of the rules.
+    """
+    judged = quality.judge(docs.select("text", F.struct("*").alias("document"))).where("kept")
+    cleaned = {"text": F.col("clean_text"), "n_chars": F.char_length("clean_text")}
+    return judged.select(*(cleaned.get(f.name, F.col("document").getField(f.name)).cast(f.dataType).alias(f.name)
+                           for f in docs.schema.fields))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
