@@ -165,7 +165,11 @@ def remove_repeats(docs: DataFrame, history: DataFrame | None = None) -> DataFra
 
 
 def kept_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text no row with a larger doc_id repeats."""
+    """The rows of ``docs``, all columns, whose text no row with a larger doc_id repeats.
+
+    Rows are told apart by doc_id: one that occurs twice with the same doc_id stays
+    twice, and rows without a doc_id are dropped.
+    """
     kept = remove_repeats(docs).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi")
 

@@ -231,7 +231,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 
 
 def kept_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, that no document with a smaller doc_id nearly repeats."""
+    """The rows of ``docs``, all columns, that no document with a smaller doc_id nearly repeats.
+
+    Rows are told apart by doc_id: one that occurs twice with the same doc_id stays
+    twice, and rows without a doc_id are dropped.
+    """
     kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi")
 
