@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridestream.functions.timing import epoch_ms
 from ridestream.operators.rides import cell_centers
 from ridestream.settings import DEFAULT_GRID, DEFAULT_WINDOWS, POPULAR_THRESHOLD, Grid, Windows
 
@@ -69,15 +70,24 @@ def busy_spells(places: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFr
 def distinct_rides_per_window(events: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Distinct ride ids per cell, event kind and window, as ``cnt``.
 
-    Repeated events are removed per (window, cell, kind, ride) first, which
-    spreads a hot cell over its windows, then the survivors are counted.
+    Of the windows that hold an event, only those ending after all windows of
+    the ride's event before it in the cell are new. Equal spans of new windows
+    are counted first and expanded into windows then, so each event is shuffled
+    and sorted once, whatever the number of windows that hold it.
     """
-    keyed = (events.filter(F.col("event_time").isNotNull())
-             .select(time_window(windows).alias("window"), "cell_id", "is_start", "ride_id")
-             .filter(F.col("ride_id").isNotNull())
-             .dropDuplicates(["window", "cell_id", "is_start", "ride_id"]))
-    return (keyed.groupBy("window", "cell_id", "is_start").agg(F.count(F.lit(1)).alias("cnt"))
-            .select("cell_id", F.unix_millis(F.col("window.end")).alias("window_end_ms"), "is_start", "cnt"))
+    ms, slide = F.col("event_ms"), F.lit(windows.slide_ms)
+    last_end = ms - F.pmod(ms, slide) + windows.size_ms
+    before_first = ms - F.pmod(ms - windows.size_ms, slide)
+    by_time = Window.partitionBy("ride_id", "cell_id", "is_start").orderBy("event_ms")
+    spans = (events.filter(F.col("event_time").isNotNull() & F.col("ride_id").isNotNull())
+             .select("ride_id", "cell_id", "is_start", epoch_ms("event_time").alias("event_ms"))
+             .select("cell_id", "is_start", last_end.alias("last_end"),
+                     F.greatest(before_first, F.lag(last_end).over(by_time)).alias("after"))
+             .filter(F.col("after") < F.col("last_end"))
+             .groupBy("cell_id", "is_start", "after", "last_end").agg(F.count(F.lit(1)).alias("rides")))
+    ends = F.explode(F.sequence(F.col("after") + slide, F.col("last_end"), slide))
+    return (spans.select("cell_id", ends.alias("window_end_ms"), "is_start", "rides")
+            .groupBy("cell_id", "window_end_ms", "is_start").agg(F.sum("rides").alias("cnt")))
 
 
 def approx_rides_per_window(events: DataFrame, windows: Windows = DEFAULT_WINDOWS,

@@ -4,12 +4,14 @@ import datetime as dt
 import json
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridestream.functions import geo
 from ridestream.operators import rides as R
 from ridestream.operators import windows as W
 from ridestream.schemas import RIDE, RIDE_EVENT
+from ridestream.settings import Windows
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
@@ -82,6 +84,23 @@ def test_threshold_is_inclusive_and_kinds_separate(spark):
     assert _counts(spark, mixed, 20) == []
 
 
+@pytest.mark.parametrize("size,slide", [(15, 5), (15, 15), (10, 4)])
+def test_repeated_rides_count_once_per_window(spark, size, slide):
+    # made-up events: rides seen again at the same time, in the next windows, much later and before 1970
+    minutes = [(1, 0), (1, 0), (1, 3), (1, 9), (1, 31), (2, 4), (2, 5), (2, 19), (3, -7), (3, -1), (None, 2), (4, None)]
+    rows = [(ride, cell, True, None if m is None else dt.datetime.fromtimestamp(60 * (m + cell), UTC))
+            for cell in (0, 2) for ride, m in minutes]
+    events = spark.createDataFrame(rows, "ride_id bigint, cell_id int, is_start boolean, event_time timestamp")
+    expected = {}
+    for cell in (0, 2):
+        for start in range(-10 * slide, 10 * slide, slide):
+            rides = {r for r, m in minutes if None not in (r, m) and start <= m + cell < start + size}
+            if rides:
+                expected[cell, (start + size) * 60_000] = len(rides)
+    counts = W.distinct_rides_per_window(events, Windows(size_ms=size * 60_000, slide_ms=slide * 60_000)).collect()
+    assert len(counts) == len(expected) and {(r.cell_id, r.window_end_ms): r.cnt for r in counts} == expected
+
+
 def test_validation_status_order(spark):
     rows = [
         (1, True, None, None, -74.0, 40.75, -74.0, 40.75, 1),       # no event time

@@ -25,6 +25,13 @@ def test_popular_places_plan(spark, medium):
     assert "ingest_time" not in scanned.group(1) and "passenger_cnt" not in scanned.group(1)
 
 
+def test_distinct_rides_plan(spark, medium):
+    plan = physical_plan(PR.popular_places_dedup(spark, medium))
+    # formatted plans list operators from the scan up: events reach the first shuffle neither expanded nor held in a hash map
+    before_shuffle = plan[plan.index("(1) "):plan.index("Arguments: hashpartitioning(")]
+    assert "Expand" not in before_shuffle and "HashAggregate" not in before_shuffle
+
+
 def test_word_count_plan(spark, medium):
     plan = physical_plan(PT.word_totals(spark, medium))
     assert len(re.findall(r"Arguments: hashpartitioning\(", plan)) == 1
