@@ -16,9 +16,11 @@ import codecs
 import gc
 import hashlib
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
+from typing import Any
 
 import pyarrow as pa
 import regex
@@ -28,13 +30,12 @@ from ridestream.sources.tables import read_table
 
 # Splits a text into the parts that are encoded separately.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-SPACES = regex.compile(r"[\s\x1c-\x1f][\s\x1c-\x1f]")
+SPACES = re.compile(r"\s\s")  # any white space of SPLIT, and \x1c to \x1f
 MAX_STATES, MAX_MOVES = 200_000, 1_000_000
 MEMO_WORDS, MEMO_PARTS = 250_000, 250_000  # in each of a memo's two generations
 DECODE_TOKENS = 4096
 LOOKAHEAD = 4096  # bytes
-RANK_BITS = 24
-MAX_RANK = (1 << RANK_BITS) - 1
+BEGINNING = 6  # bytes; many parts begin alike
 
 # Of each token that has begun: its node in the trie, and the token before it.
 State = tuple[tuple[int, int | None], ...]
@@ -55,8 +56,8 @@ class Transducer:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.size = {rank: len(token) for token, rank in self.ranks.items()}
-        self.made_of: dict[int, tuple[int, int] | None] = {}
-        self.beside: dict[tuple[int | None, int], bool] = {}
+        self.halves = Memo(self._halves, len(self.ranks) + 1)
+        self.may_follow = Memo(self._may_follow, MAX_MOVES)
         # a trie of the tokens: node * 256 + byte leads on, and a node may be a token and the beginning of longer ones
         self.trie: dict[int, int] = {}
         self.token_at: list[int | None] = [None]
@@ -75,17 +76,15 @@ class Transducer:
     def _forget(self) -> None:
         self.states: dict[State, int] = {START: 0}
         self.held: list[State] = [START]
-        self.moves: dict[int, int] = {}  # state and byte to the next state and the token that ends
+        self.moves: dict[int, tuple[int, int]] = {}  # 256 * state + byte to 256 * the next state, and the token that ends
+        self.begun: dict[bytes, tuple[int, list[int]]] = {}  # what _read gives for the beginnings of parts
 
-    def halves(self, token: int) -> tuple[int, int] | None:
+    def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; None for a byte, and for a token that merges never make."""
-        if token not in self.made_of:
-            data = self.tokens[token]
-            cuts = ((self.ranks.get(data[:n]), self.ranks.get(data[n:])) for n in range(1, len(data)))
-            self.made_of[token] = next(((a, b) for a, b in cuts if a is not None and b is not None and max(a, b) < token
-                                        and self.may_follow(None, a) and self.may_follow(None, b)
-                                        and self.stay_apart(a, b, token)), None)
-        return self.made_of[token]
+        data = self.tokens[token]
+        cuts = ((self.ranks.get(data[:n]), self.ranks.get(data[n:])) for n in range(1, len(data)))
+        return next(((a, b) for a, b in cuts if a is not None and b is not None and max(a, b) < token
+                     and self.may_follow[None, a] and self.may_follow[None, b] and self.stay_apart(a, b, token)), None)
 
     def stay_apart(self, a: int, b: int, until: int) -> bool:
         """True if no merge ranked before ``until`` joins bytes of ``a`` with bytes of ``b``.
@@ -95,11 +94,12 @@ class Transducer:
         merge just undone, it would have taken place. Of equal merges the left one
         comes first.
         """
+        rank, tokens, halves = self.ranks.get, self.tokens, self.halves
         while True:
-            joined = self.ranks.get(self.tokens[a] + self.tokens[b])
+            joined = rank(tokens[a] + tokens[b])
             if joined is not None and joined < until:
                 return False
-            left, right = self.halves(a), self.halves(b)
+            left, right = halves[a], halves[b]
             if left and (a > b or not right):
                 until, a = min(until, a), left[1]
             elif right:
@@ -107,33 +107,42 @@ class Transducer:
             else:
                 return True
 
-    def may_follow(self, before: int | None, token: int) -> bool:
-        """True if the merges leave ``before`` and ``token`` side by side; without ``before``, if they make ``token``."""
-        allowed = self.beside.get((before, token))
-        if allowed is None:
-            if before is None:
-                allowed = len(self.tokens[token]) == 1 or self.halves(token) is not None
-            else:
-                allowed = self.stay_apart(before, token, len(self.ranks) + 1)
-            self.beside[before, token] = allowed
-        return allowed
+    def _may_follow(self, pair: tuple[int | None, int]) -> bool:
+        """True if the merges leave the two tokens side by side; if the first is None, whether they make the second."""
+        before, token = pair
+        if before is None:
+            return len(self.tokens[token]) == 1 or self.halves[token] is not None
+        return self.stay_apart(before, token, len(self.ranks) + 1)
 
     def _next(self, state: State, byte: int) -> tuple[State, int]:
         """The state after ``byte`` and the token that ends there."""
-        follow, token_at, beside = self.trie.get, self.token_at, self.beside
+        follow, token_at, goes_on = self.trie.get, self.token_at, self.goes_on
         begun, ended = [], None
         for node, before in state:  # from the unfinished token that begins first
             node = follow(node << 8 | byte)
             if node is None:
                 continue
-            if ended is None and (token := token_at[node]) is not None:
-                allowed = beside.get((before, token))
-                if self.may_follow(before, token) if allowed is None else allowed:
-                    ended = token
-            if node in self.goes_on:
+            if ended is None and (token := token_at[node]) is not None and self.may_follow[before, token]:
+                ended = token
+            if node in goes_on:
                 begun.append((node, before))
         return (*begun, (0, ended)), ended
 
+    def _read(self, at: int, data: bytes, ends: list[int]) -> int:
+        """Goes on from a state over ``data``; adds the token that ends at each byte to ``ends``."""
+        known, add = self.moves.get, ends.append
+        for byte in data:
+            move = known(at + byte)
+            if move is None:
+                state, ended = self._next(self.held[at >> 8], byte)
+                number = self.states.setdefault(state, len(self.held) << 8)
+                if number >> 8 == len(self.held):
+                    self.held.append(state)
+                move = self.moves[at + byte] = number, ended
+            at, ended = move
+            add(ended)
+        return at
+
     def _settled(self, ends: list[int], state: State) -> int:
         """How many bytes, of those that ``ends`` has tokens for, have their final tokens whatever follows."""
         at = {len(ends) - self.depth[node] for node, _ in state}
@@ -154,41 +163,34 @@ class Transducer:
     def encode_part(self, data: bytes) -> tuple[int, ...]:
         """The tokens of one part."""
         rank = self.ranks.get(data)
-        if rank is not None and self.may_follow(None, rank):
+        if rank is not None and self.may_follow[None, rank]:
             return (rank,)
-        if len(self.held) > MAX_STATES or len(self.moves) > MAX_MOVES:
+        if max(len(self.held), len(self.begun)) > MAX_STATES or len(self.moves) > MAX_MOVES:
             self._forget()
-        at, out, ends, moves = 0, [], [], self.moves
-        known = moves.get
-        for start in range(0, len(data), LOOKAHEAD):
-            if start:
-                sure = self._settled(ends, self.held[at])
+        beginning = data[:BEGINNING]
+        if beginning not in self.begun:
+            ends = []
+            self.begun[beginning] = self._read(0, beginning, ends), ends
+        at, ends = self.begun[beginning]
+        out, ends = [], ends.copy()
+        for start in range(BEGINNING, len(data), LOOKAHEAD):
+            if start > BEGINNING:
+                sure = self._settled(ends, self.held[at >> 8])
                 out += self._emitted(ends, sure)
                 del ends[:sure]
-            for byte in data[start:start + LOOKAHEAD]:
-                move = known(at << 8 | byte)
-                if move is None:
-                    state, ended = self._next(self.held[at], byte)
-                    number = self.states.setdefault(state, len(self.held))
-                    if number == len(self.held):
-                        self.held.append(state)
-                    move = moves[at << 8 | byte] = number << RANK_BITS | ended
-                at = move >> RANK_BITS
-                ends.append(move & MAX_RANK)
+            at = self._read(at, data[start:start + LOOKAHEAD], ends)
         return (*out, *self._emitted(ends, len(ends)))
 
 
 class Memo(dict):
     """Remembers results for keys; once ``limit`` are held, those not asked for again are dropped."""
 
-    def __init__(self, result: Callable[[str], tuple[int, ...]], limit: int) -> None:
+    def __init__(self, result: Callable[[Any], Any], limit: int) -> None:
         super().__init__()
         self.result, self.limit, self.older = result, limit, {}
 
-    def __missing__(self, key: str) -> tuple[int, ...]:
-        found = self.older.get(key)
-        if found is None:
-            found = self.result(key)
+    def __missing__(self, key: Any) -> Any:
+        found = self.older[key] if key in self.older else self.result(key)
         if len(self) >= self.limit:
             self.older = dict(self)
             self.clear()
@@ -202,7 +204,10 @@ class Encoder:
     def __init__(self, rank_lines: bytes) -> None:
         self.transducer = Transducer(rank_lines)
         self.parts = Memo(lambda part: self.transducer.encode_part(part.encode()), MEMO_PARTS)
-        self.words = Memo(lambda word: self._parts(" " + word), MEMO_WORDS)
+        self.words = Memo(self._word, MEMO_WORDS)
+
+    def _word(self, word: str) -> tuple[int, ...]:
+        return self.parts[" " + word] if word.isalpha() else self._parts(" " + word)
 
     def _parts(self, text: str) -> tuple[int, ...]:
         return tuple(chain.from_iterable(map(self.parts.__getitem__, SPLIT.findall(text))))
@@ -217,9 +222,9 @@ class Encoder:
     def decode(self, tokens: Iterable[int]) -> Iterator[str]:
         """Text of a stream of tokens, in pieces; a character split over tokens appears with its last byte."""
         decoder, token_bytes = codecs.getincrementaldecoder("utf-8")("replace"), self.transducer.tokens
-        tokens = iter(tokens)
-        while part := [token_bytes[t] for _, t in zip(range(DECODE_TOKENS), tokens)]:
-            yield decoder.decode(b"".join(part))
+        in_bytes = map(token_bytes.__getitem__, tokens)
+        while part := b"".join(islice(in_bytes, DECODE_TOKENS)):
+            yield decoder.decode(part)
         yield decoder.decode(b"", final=True)
 
 

@@ -29,6 +29,29 @@ def test_byte_bpe_equals_the_library(tokenizers):
         assert "".join(encoder.decode(tokens)) == text
 
 
+def test_byte_bpe_reads_the_beginnings_of_parts_once(tokenizers, monkeypatch):
+    words = [f"zqxantion{end}" for end in "abcdefghijklmnopqrstuvwxyz"]
+    ranks = byte_bpe.read_ranks(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))
+    encoder, read = byte_bpe.Encoder(ranks), []
+    go_on = encoder.transducer._read
+    monkeypatch.setattr(encoder.transducer, "_read", lambda at, data, ends: read.append(len(data)) or go_on(at, data, ends))
+    tokens = encoder.encode(" ".join(["a", *words]))
+    assert "".join(encoder.decode(tokens)) == " ".join(["a", *words])
+    assert sum(read) == byte_bpe.BEGINNING + sum(len(" " + word) - byte_bpe.BEGINNING for word in words)
+
+
+def test_byte_bpe_forgets_without_other_results(tokenizers, monkeypatch):
+    ranks = byte_bpe.read_ranks(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))
+    texts = [*_texts(500, 3), "zqx ab" * 900, "x" * 9000]
+    expected = [byte_bpe.Encoder(ranks).encode(text) for text in texts[-3:]]
+    for name in ("MAX_STATES", "MAX_MOVES", "MEMO_WORDS", "MEMO_PARTS"):
+        monkeypatch.setattr(byte_bpe, name, 5)
+    encoder = byte_bpe.Encoder(ranks)
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT.pattern, mergeable_ranks=encoder.transducer.ranks, special_tokens={})
+    got = [encoder.encode(text) for text in texts]
+    assert got == [library.encode_ordinary(text) for text in texts] and got[-3:] == expected
+
+
 def test_round_trip_of_odd_rows(tokenizers, documents):
     ranks = byte_bpe.read_ranks(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))
     got = {r.doc_id: r for r in byte_bpe.round_trip(documents(ODD_TEXTS), ranks).collect()}
