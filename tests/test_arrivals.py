@@ -1,5 +1,7 @@
 """Watermark jobs against a brute-force, group-by-group simulation in pandas."""
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -184,6 +186,32 @@ def test_results_do_not_depend_on_micro_batches(spark, small, tmp_path):
     assert results("cut", cuts) == whole
 
 
+RIDE_SCHEMA = ("ride_id bigint, is_start boolean, start_time timestamp, end_time timestamp, start_lon float, start_lat float, "
+               "end_lon float, end_lat float, passenger_cnt smallint, ingest_time timestamp")
+
+
+@pytest.fixture(scope="module")
+def odd_feed(spark, tmp_path_factory):
+    """A pickup that came 25 times at 12:01, some without time or place, one at 13:00, then the first one again."""
+    at = lambda minute: dt.datetime(2025, 6, 2, 12, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
+    pickup = lambda time, lon, arrived: (1, True, time, None, lon, 40.7, -74.0, 40.7, 1, at(arrived))
+    rows = [*[pickup(at(1), -74.0, 1)] * 25, pickup(None, -74.0, 1), pickup(at(1), None, 1), pickup(at(1), float("nan"), 1),
+            pickup(at(60), -80.0, 60), pickup(at(1), -74.0, 61)]
+    folder = str(tmp_path_factory.mktemp("odd"))
+    spark.createDataFrame(rows, RIDE_SCHEMA).write.parquet(f"{folder}/ride_events.parquet")
+    return folder
+
+
+def test_places_are_made_from_the_counts_that_the_stream_emits(spark, odd_feed, tmp_path):
+    """The counts of all other windows are neither stored nor read again; the late pickup corrects the index."""
+    from ridestream.streaming import arrivals as SA
+
+    corrected = SA.places_index_correction(spark, odd_feed, folder=str(tmp_path)).collect()
+    assert sorted((r.action, r.old_cnt, r.cnt) for r in corrected) == [("update", "25", "26")] * 3
+    assert (tmp_path / "places").exists() and not (tmp_path / "emitted").exists()
+    assert sum(r.actions for r in spark.read.parquet(str(tmp_path / "index")).collect()) == 6
+
+
 def test_interrupted_snapshot_is_written_again(spark, tmp_path):
     from ridestream.sinks.tables import KeyedTable
 
