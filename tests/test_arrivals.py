@@ -212,6 +212,26 @@ def test_places_are_made_from_the_counts_that_the_stream_emits(spark, odd_feed,
     assert sum(r.actions for r in spark.read.parquet(str(tmp_path / "index")).collect()) == 6
 
 
+def test_rows_get_their_watermark_where_they_are(spark, odd_feed, tmp_path, monkeypatch):
+    """The few watermarks go to the rows, which are not shuffled by arrival group."""
+    from ridestream.streaming import arrivals as SA
+    from tests.test_plans import physical_plan
+
+    plans, with_late_windows = [], SA.with_late_windows
+
+    def planned(*args):
+        rows = with_late_windows(*args)
+        plans.append(physical_plan(rows))
+        return rows
+    monkeypatch.setattr(SA, "with_late_windows", planned)
+    tables = SA.ArrivalTables(str(tmp_path))
+    SA.process_arrivals(spark.read.parquet(f"{odd_feed}/ride_events.parquet"), 0, tables)
+    assert len(plans) == 1 and "BroadcastHashJoin LeftOuter" in plans[0]
+    late = spark.read.parquet(tables.table("late_events")).collect()
+    assert [r.windows_missed for r in late] == [3]
+    assert spark.read.parquet(tables.table("events")).count() == 29  # all rows with an event time
+
+
 def test_interrupted_snapshot_is_written_again(spark, tmp_path):
     from ridestream.sinks.tables import KeyedTable
 
