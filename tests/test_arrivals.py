@@ -1,6 +1,7 @@
 """Watermark jobs against a brute-force, group-by-group simulation in pandas."""
 
 import datetime as dt
+import re
 
 import numpy as np
 import pandas as pd
@@ -212,18 +213,26 @@ def test_places_are_made_from_the_counts_that_the_stream_emits(spark, odd_feed,
     assert sum(r.actions for r in spark.read.parquet(str(tmp_path / "index")).collect()) == 6
 
 
-def test_rows_get_their_watermark_where_they_are(spark, odd_feed, tmp_path, monkeypatch):
-    """The few watermarks go to the rows, which are not shuffled by arrival group."""
+def plans_of(name, monkeypatch):
+    """A list that receives the plan of each DataFrame that this function of the arrival stream returns."""
     from ridestream.streaming import arrivals as SA
     from tests.test_plans import physical_plan
 
-    plans, with_late_windows = [], SA.with_late_windows
+    plans, function = [], getattr(SA, name)
 
     def planned(*args):
-        rows = with_late_windows(*args)
+        rows = function(*args)
         plans.append(physical_plan(rows))
         return rows
-    monkeypatch.setattr(SA, "with_late_windows", planned)
+    monkeypatch.setattr(SA, name, planned)
+    return plans
+
+
+def test_rows_get_their_watermark_where_they_are(spark, odd_feed, tmp_path, monkeypatch):
+    """The few watermarks go to the rows, which are not shuffled by arrival group."""
+    from ridestream.streaming import arrivals as SA
+
+    plans = plans_of("with_late_windows", monkeypatch)
     tables = SA.ArrivalTables(str(tmp_path))
     SA.process_arrivals(spark.read.parquet(f"{odd_feed}/ride_events.parquet"), 0, tables)
     assert len(plans) == 1 and "BroadcastHashJoin LeftOuter" in plans[0]
@@ -232,6 +241,19 @@ def test_rows_get_their_watermark_where_they_are(spark, odd_feed, tmp_path, monk
     assert spark.read.parquet(tables.table("events")).count() == 29  # all rows with an event time
 
 
+def test_places_stream_reads_and_caches_only_what_it_counts(spark, odd_feed, tmp_path, monkeypatch):
+    """Neither the scan nor the cache has columns that no place needs, and rows are not cached again with their watermark."""
+    from ridestream.streaming import arrivals as SA
+
+    plans = plans_of("_slot_sums", monkeypatch)
+    places = SA.popular_places_stream(spark, odd_feed, folder=str(tmp_path)).collect()
+    assert [r.cnt for r in places] == [25] * 3
+    cached = re.findall(r"InMemoryRelation\s+Arguments: \[([^]]*)\]", plans[0])
+    assert len(plans) == 1 and any("event_ms" in columns for columns in cached)
+    assert not any("late_windows" in columns for columns in cached)
+    assert "start_time" in plans[0] and "ride_id" not in plans[0] and "passenger_cnt" not in plans[0]
+
+
 def test_interrupted_snapshot_is_written_again(spark, tmp_path):
     from ridestream.sinks.tables import KeyedTable
 
